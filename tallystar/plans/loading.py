@@ -173,9 +173,12 @@ def merge_into(w: Warehouse, fin: Finance, name: str) -> DataFrame:
 
     The merge reads the current version and writes the next, checkpointed
     first so the write never reads files it replaces. A fact rewrites only the
-    date partitions that hold an inserted or updated row.
+    date partitions that hold an inserted or updated row. A table whose key is
+    every column (the product dimension) keeps one row per distinct value.
     """
     target = w.read(name)
+    if not MERGES[name][1]:
+        target = target.distinct()
     checked = merge_table(target, merge_source(fin, name), name).flagged.checkpoint(eager=True)
     table = w.table(name)
     if name in FACTS:
