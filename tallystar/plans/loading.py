@@ -274,3 +274,14 @@ def replicate_rows(spark: SparkSession, source_dir: str, n: int = 100) -> DataFr
     table = VersionedTable(spark, f"{run_dir(spark, 'replicate')}/sales_order_copies")
     table.overwrite(replicate(fin.sales_order, n))
     return table.read()
+
+
+def merge_upsert(spark: SparkSession, source_dir: str, version: int = 1) -> DataFrame:
+    """Upsert one version of the rep change feed into the rep table on the rep id.
+
+    Replayed copies collapse to one row; two different rows for one rep fail the job.
+    """
+    fin = load_finance(spark, source_dir)
+    changes = (fin.sales_person_change.filter(F.col("version") == version)
+               .select("sales_person_id", *wh.REP_ATTRIBUTES).distinct())
+    return upsert(fin.sales_person, changes, ["sales_person_id"], wh.REP_ATTRIBUTES).merged

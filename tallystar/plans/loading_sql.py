@@ -58,3 +58,11 @@ SELECT CAST(c AS INTEGER) AS copy, o.* FROM sales_order o, range(1, 101) t(c)
 """
 
 DIM_DATE_OBSERVED = DIM_DATE_OBSERVED
+
+MERGE_UPSERT = """
+WITH v AS (SELECT DISTINCT sales_person_id, first_name, last_name, gender, hire_date, day_of_birth, days_of_leave,
+                           days_of_sick_leave FROM sales_person_change WHERE version = 1)
+SELECT * FROM v
+UNION ALL
+SELECT * FROM sales_person WHERE sales_person_id NOT IN (SELECT sales_person_id FROM v)
+"""
