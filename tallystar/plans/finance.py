@@ -350,8 +350,10 @@ def order_totals(lines: DataFrame, orders: DataFrame, cost: DataFrame) -> DataFr
     Lines are first reduced to one row per (order, product), which is also how
     ``unique_items`` is counted without a distinct aggregate; then each row
     meets the product's cost summary, and one more aggregate gives the order.
+    Lines are hash-partitioned on the order id once: that single shuffle
+    serves the join with the orders and both aggregates.
     """
-    per_product = (lines.join(orders.select(*ORDER_HEADER), "sales_order_id")
+    per_product = (lines.repartition("sales_order_id").join(orders.select(*ORDER_HEADER), "sales_order_id")
                    .groupBy(*ORDER_HEADER, "product_id")
                    .agg(*line_measures()))
     paired = per_product.join(cost, "product_id")
