@@ -1,10 +1,10 @@
 """Finance reports: profit, KPI attainment, rankings, promotions and order margin.
 
 Each report has a builder taking a :class:`Finance` model and parameters, and a
-job of ``(spark, source_dir, **params)`` that loads the source first. The
-reports keep the source's own join rules where they are deliberate parts of the
-report (cost joined by country only, or by product only), with parameters that
-switch to the matched form.
+job of ``(spark, source_dir, **params)`` that loads the source first. Several
+reports define cost by country only or by product only (a line then pairs with
+every cost row of its country, or of its product in every country); parameters
+switch to the matched product-and-country form.
 
 Every report pre-aggregates lines before a cost join, so the hot product never
 reaches a join as millions of rows, and every rank over all rows uses the
@@ -392,7 +392,7 @@ def _margin_columns(totals: DataFrame, from_totals: bool) -> DataFrame:
 
 
 def margin_per_order(fin: Finance, orders: DataFrame, from_totals: bool = False) -> DataFrame:
-    """Order margin and discount for the given orders (cost joined by product, as written).
+    """Order margin and discount for the given orders, each line paired with its product's cost rows in every country.
 
     ``from_totals`` derives both ratios from the order totals; otherwise the
     numerators are summed over pairs whose operands are all non-NULL.

@@ -130,7 +130,12 @@ def reason_counts_by_year(r: Retail) -> DataFrame:
 
 
 def top_reason_per_year(r: Retail, match_year: bool = False) -> DataFrame:
-    """The most common reason each year; as written the yearly maxima join back on the count alone."""
+    """The most common reason each year.
+
+    By default the yearly maxima join back on the count alone, so a count equal
+    to any year's maximum qualifies in every year; ``match_year`` also matches
+    the year.
+    """
     counts = reason_counts_by_year(r)
     maxima = counts.groupBy("calendar_year").agg(F.max("line_count").alias("line_count"))
     keys = ["calendar_year", "line_count"] if match_year else ["line_count"]
@@ -154,7 +159,7 @@ def sales_year_coverage(r: Retail) -> DataFrame:
 
 
 def top_customers(r: Retail, year: int, n: int = 10, per_day: bool = True) -> DataFrame:
-    """Customers (per order day, as written) with the most lines in ``year``."""
+    """Customers with the most lines in ``year``, counted per order day (``per_day=False``: per customer)."""
     cal = F.broadcast(r.dim_date.filter(F.col("calendar_year") == year).select(
         F.col("date_key").alias("order_date_key")))
     lines = r.fact_internet_sales.join(cal, "order_date_key", "left_semi")
@@ -193,20 +198,20 @@ def gender_skew_ratio(r: Retail, year: int, factor: int = 4) -> DataFrame:
     return _gender_counts(r, year).filter(F.col("men") >= F.col("women") * factor)
 
 
-def territory_quota_attainment(r: Retail, as_written: bool = False) -> DataFrame:
+def territory_quota_attainment(r: Retail, per_line_amount: bool = False) -> DataFrame:
     """Per year, territory and employee: territory sales that reach the employee's quota.
 
     By default a territory's yearly sales are compared with the quota of each
-    of its employees for the same year. ``as_written`` keeps the original
-    grouping, which also groups by the single line amount and compares with
-    the employee's quotas of every year.
+    of its employees for the same year. ``per_line_amount`` instead also groups
+    by the single line amount and compares with the employee's quotas of every
+    year.
     """
     territory = F.broadcast(r.dim_sales_territory.select(
         "sales_territory_key", "sales_territory_country", "sales_territory_region"))
     staff = r.dim_employee.select("employee_key", "first_name", "last_name", "sales_territory_key")
     quota = r.fact_sales_quota.select("employee_key", "calendar_year", "sales_amount_quota")
     lines = r.fact_internet_sales.withColumn("sales_order_year", F.year("order_date"))
-    if as_written:
+    if per_line_amount:
         sold = lines.groupBy("sales_order_year", "sales_territory_key", "sales_amount").agg(
             F.count(F.lit(1)).alias("_lines"))
         per_staff = staff.join(quota, "employee_key")
