@@ -96,3 +96,21 @@ def rrp_gap_to_max(spark: SparkSession, source_dir: str) -> DataFrame:
     cost = load_finance(spark, source_dir).product_cost
     top = cost.select(F.max("rrp")).scalar()
     return cost.select("product_id", "country_id", "rrp", top.alias("max_rrp"), (top - F.col("rrp")).alias("gap"))
+
+
+def market_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Country-and-segment labels of the markets plus one label per country alone (segment NULL),
+    combined and de-duplicated; NULLs compare equal."""
+    fin = load_finance(spark, source_dir)
+    markets = (fin.market.join(F.broadcast(fin.country), "country_id").join(F.broadcast(fin.segment), "segment_id")
+               .select("country_name", "segment_name"))
+    countries = fin.country.select("country_name", F.lit(None).cast("string").alias("segment_name"))
+    return markets.union(countries).distinct()
+
+
+def guarded_promotions(spark: SparkSession, source_dir: str, year: int = 2016) -> DataFrame:
+    """The year's promotions, returned only when the KPI table has rows for that year."""
+    fin = load_finance(spark, source_dir)
+    guard = fin.sales_kpi.filter(F.col("sales_year") == year).select(F.lit(1).alias("_g")).limit(1)
+    promos = fin.promotion.filter(F.col("promotion_year") == year).withColumn("_g", F.lit(1))
+    return promos.join(F.broadcast(guard), "_g", "left_semi").drop("_g")

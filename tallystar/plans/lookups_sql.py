@@ -53,3 +53,13 @@ SELECT product_id, country_id, rrp, (SELECT MAX(rrp) FROM product_cost) AS max_r
        (SELECT MAX(rrp) FROM product_cost) - rrp AS gap
 FROM product_cost
 """
+
+MARKET_LABELS = """
+SELECT c.country_name, s.segment_name FROM market m JOIN country c USING (country_id) JOIN segment s USING (segment_id)
+UNION
+SELECT country_name, CAST(NULL AS VARCHAR) FROM country
+"""
+
+GUARDED_PROMOTIONS = """
+SELECT * FROM promotion WHERE promotion_year = 2016 AND EXISTS (SELECT 1 FROM sales_kpi WHERE sales_year = 2016)
+"""
