@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tallystar.plans.source_checks import SOURCE_KEYS, SOURCE_REFERENCES
+from tallystar.sources.finance import FINANCE_SCHEMAS
 
 
 def _key_check(table: str, keys: list[str]) -> str:
@@ -54,3 +55,15 @@ UNION ALL SELECT 'sales_person', 'hire_date', 'not_null', COUNT(*) FILTER (WHERE
 UNION ALL SELECT 'sales_person', 'day_of_birth', 'not_null', COUNT(*) FILTER (WHERE day_of_birth IS NULL)
        FROM sales_person
 """
+
+
+def _profile(table: str, ddl: str) -> str:
+    columns = [part.strip().split() for part in ddl.split(",")]
+    return "\nUNION ALL\n".join(
+        f"SELECT '{table}' AS table_name, '{name}' AS column_name, CAST({i} AS INTEGER) AS ordinal_position, "
+        f"'{dtype}' AS data_type, COUNT(*) FILTER (WHERE {name} IS NULL) AS null_count, COUNT(*) AS row_count "
+        f"FROM {table}"
+        for i, (name, dtype) in enumerate(columns, start=1))
+
+
+COLUMN_PROFILE = "\nUNION ALL\n".join(_profile(t, ddl) for t, ddl in FINANCE_SCHEMAS.items())
