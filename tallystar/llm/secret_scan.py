@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,11 @@ MASK = "[secret]"
 BLOCK = 256
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def running_sums(numbers: Column) -> Column:
     """The sum before each element of an array of numbers, in blocks so that long arrays stay cheap."""
     def total(part: Column) -> Column:
@@ -27,20 +34,24 @@ def running_sums(numbers: Column) -> Column:
     starts = F.aggregate(
         F.transform(blocks, lambda b: total(F.slice(numbers, b * BLOCK + 1, BLOCK))),
         F.array(F.lit(0).cast("long")), lambda done, x: F.concat(done, F.array(F.element_at(done, -1) + x)))
-    return F.transform(numbers, lambda _, i: F.get(starts, F.floor(i / BLOCK).cast("int")) + total(
-        F.slice(numbers, i - i % BLOCK + 1, i % BLOCK)))
+    return let(starts, lambda starts: F.transform(numbers, lambda _, i: F.get(starts, F.floor(i / BLOCK).cast("int")) + total(
+        F.slice(numbers, i - i % BLOCK + 1, i % BLOCK))))
 
 
 def hits(text: Column, pattern: str) -> Column:
     """All leftmost matches of ``pattern`` as an array of ``(value, start, end)`` in characters, end exclusive."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
-    steps = F.transform(found, lambda m, i: (F.length(F.get(gaps, i)) + F.length(m)).cast("long"))
-    spans = F.transform(F.arrays_zip(found.alias("value"), running_sums(steps).alias("at"), steps.alias("step")),
-                        lambda s: F.struct(s["value"].alias("value"),
-                                           (s["at"] + s["step"] - F.length(s["value"])).alias("start"),
-                                           (s["at"] + s["step"]).alias("end")))
-    return F.when(F.size(found) > 0, spans).otherwise(F.array().cast("array<struct<value:string,start:bigint,end:bigint>>"))
+    def placed(found: Column, steps: Column) -> Column:
+        return F.transform(
+            F.arrays_zip(found.alias("value"), running_sums(steps).alias("at"), steps.alias("step")),
+            lambda s: F.struct(s["value"].alias("value"), (s["at"] + s["step"] - F.length(s["value"])).alias("start"),
+                               (s["at"] + s["step"]).alias("end")))
+
+    def steps(found: Column, gaps: Column) -> Column:
+        return F.transform(found, lambda m, i: (F.length(F.get(gaps, i)) + F.length(m)).cast("long"))
+
+    none = F.array().cast("array<struct<value:string,start:bigint,end:bigint>>")
+    return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.when(F.size(found) > 0, let(
+        F.split(text, pattern, -1), lambda gaps: let(steps(found, gaps), lambda each: placed(found, each)))).otherwise(none))
 
 
 def base_spans(text: Column) -> Column:
