@@ -21,7 +21,7 @@ from tallystar.functions.columns import (
 from tallystar.operators.numbering import with_dense_rank
 from tallystar.plans.finance_inputs import (
     cost_by_country, cost_by_product, cost_summary, in_year, line_measures, markets,
-    order_markets, paired_totals, reps, sales_lines)
+    order_markets, paired_totals, reps, sales_lines, stored_cost_by_product)
 from tallystar.sources.finance import Finance, load_finance
 
 # --------------------------------------------------------------------------- profit
@@ -397,7 +397,7 @@ def margin_per_order(fin: Finance, orders: DataFrame, from_totals: bool = False)
     ``from_totals`` derives both ratios from the order totals; otherwise the
     numerators are summed over pairs whose operands are all non-NULL.
     """
-    totals = order_totals(fin.sales_order_line, orders, cost_by_product(fin))
+    totals = order_totals(fin.sales_order_line, orders, stored_cost_by_product(fin))
     return _margin_columns(totals, from_totals)
 
 

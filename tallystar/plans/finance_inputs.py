@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.columns import cents, full_name
+from tallystar.session import shared_dir
 from tallystar.sources.finance import Finance
 
 
@@ -77,6 +78,17 @@ def cost_by_product(fin: Finance) -> DataFrame:
     return cost_summary(fin, ["product_id"])
 
 
+def stored_cost_by_product(fin: Finance) -> DataFrame:
+    """Cost summary per product, checkpointed in no particular partitioning.
+
+    That makes its side of a join a plain shuffle, so Spark can split the other
+    side where one product holds a large share of the lines.
+    """
+    spark = fin.product_cost.sparkSession
+    shared_dir(spark)
+    return cost_by_product(fin).repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))).checkpoint()
+
+
 def line_measures() -> list[Column]:
     """Per-group sums of a line group that pair with a cost summary.
 
@@ -100,16 +112,20 @@ def paired_totals(per_unit: bool) -> dict[str, Column]:
     """Sums over (line, cost row) pairs of a line group joined to a cost summary.
 
     ``profit`` is Σ(price − manufacturing price [× units]) over pairs whose
-    operands are all non-NULL; ``profit_pairs`` counts those pairs.
+    operands are all non-NULL; ``profit_pairs`` counts those pairs. Pairs grow
+    with the square of the data, so totals are decimals of 38 digits.
     """
+    sale, sale_n, both_sale, both_units, both_n, cost_rows, mp_rows, mp_cents = (
+        F.col(c).cast("decimal(19,0)") for c in (
+            "sale", "sale_n", "both_sale", "both_units", "both_n", "cost_rows", "mp_rows", "mp_cents"))
     if per_unit:
-        profit = F.col("both_sale") * F.col("mp_rows") - F.col("both_units") * F.col("mp_cents")
-        pairs = F.col("both_n") * F.col("mp_rows")
+        profit = both_sale * mp_rows - both_units * mp_cents
+        pairs = both_n * mp_rows
     else:
-        profit = F.col("sale") * F.col("mp_rows") - F.col("sale_n") * F.col("mp_cents")
-        pairs = F.col("sale_n") * F.col("mp_rows")
+        profit = sale * mp_rows - sale_n * mp_cents
+        pairs = sale_n * mp_rows
     return {
-        "sale_pairs": F.col("sale") * F.col("cost_rows"),
+        "sale_pairs": sale * cost_rows,
         "profit": F.when(pairs > 0, profit),
         "profit_pairs": pairs,
     }

@@ -8,6 +8,7 @@ folder inside the session's shared folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from dataclasses import dataclass
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -212,9 +213,12 @@ def observed_dates_upsert(table: VersionedTable, fin: Finance) -> DataFrame:
 
 
 def dim_date_observed(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Calendar of dates seen in the source, upserted into the observed-date table."""
+    """Calendar of dates seen in the source: loaded from the dated orders, then upserted with all the source's dates."""
     fin = load_finance(spark, source_dir)
-    return observed_dates_upsert(VersionedTable(spark, f"{run_dir(spark, 'observed-dates')}/dim_date_observed"), fin)
+    table = VersionedTable(spark, f"{run_dir(spark, 'observed-dates')}/dim_date_observed")
+    orders_only = replace(fin, sales_kpi=fin.sales_kpi.limit(0), promotion=fin.promotion.limit(0))
+    observed_dates_upsert(table, orders_only)
+    return observed_dates_upsert(table, fin)
 
 
 # --------------------------------------------------------------------------- layouts

@@ -79,11 +79,13 @@ def order_date_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 def product_line_peaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """The largest number of lines any product has, per order year and overall (year NULL).
 
+    Lines of undated orders count overall only.
+
     Two aggregate stages: lines per (year, product) first, then the maximum.
     """
     fin = load_finance(spark, source_dir)
     lines = fin.sales_order_line.join(fin.sales_order.select("sales_order_id", "sales_order_date"), "sales_order_id")
-    per_year = lines.groupBy(F.year("sales_order_date").alias("sales_year"), "product_id").agg(
+    per_year = lines.where("sales_order_date is not null").groupBy(F.year("sales_order_date").alias("sales_year"), "product_id").agg(
         F.count(F.lit(1)).alias("lines"))
     overall = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines"))
     yearly_max = per_year.groupBy("sales_year").agg(F.max("lines").alias("max_lines"))

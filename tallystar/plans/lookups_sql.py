@@ -42,7 +42,8 @@ FROM sales_order
 PRODUCT_LINE_PEAKS = """
 WITH l AS (SELECT CAST(year(o.sales_order_date) AS INTEGER) AS sales_year, l.product_id
            FROM sales_order_line l JOIN sales_order o ON o.sales_order_id = l.sales_order_id)
-SELECT sales_year, MAX(n) AS max_lines FROM (SELECT sales_year, product_id, COUNT(*) AS n FROM l GROUP BY ALL)
+SELECT sales_year, MAX(n) AS max_lines FROM (SELECT sales_year, product_id, COUNT(*) AS n FROM l
+                                             WHERE sales_year IS NOT NULL GROUP BY ALL)
 GROUP BY sales_year
 UNION ALL
 SELECT CAST(NULL AS INTEGER), MAX(n) FROM (SELECT product_id, COUNT(*) AS n FROM l GROUP BY product_id)

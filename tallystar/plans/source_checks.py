@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallystar.operators.checks import column_profile as profile_columns
 from tallystar.operators.checks import column_rules, key_violations, orphans
-from tallystar.sources.finance import FINANCE_TABLES, load_finance
+from tallystar.sources.finance import FINANCE_TABLES, load_finance, table_path
 
 # Key of each checked source table.
 SOURCE_KEYS = {
@@ -76,6 +76,6 @@ def source_column_rules(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Name, position, type and NULL count of every column of every source table."""
-    fin = load_finance(spark, source_dir)
-    return reduce(DataFrame.unionByName, [profile_columns(fin.table(t), t) for t in FINANCE_TABLES])
+    """Name, position, type and NULL count of every column of every source table, as its files store them."""
+    return reduce(DataFrame.unionByName, [
+        profile_columns(spark.read.parquet(table_path(source_dir, t)), t) for t in FINANCE_TABLES])

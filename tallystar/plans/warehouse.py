@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallystar.functions.columns import cents, exact_ratio, from_cents, full_name, is_promoted, round_half_away
 from tallystar.functions.dates import (
     date_key, day_name, month_name, month_start_key, semester, semester_name, week_of_year_sunday, year_start)
-from tallystar.plans.finance_inputs import cost_by_product, markets
+from tallystar.plans.finance_inputs import markets, stored_cost_by_product
 from tallystar.sources.finance import Finance, load_finance
 
 # --------------------------------------------------------------------------- calendar
@@ -205,7 +205,7 @@ def sale_order(fin: Finance) -> DataFrame:
         F.count(F.when(both, 1)).alias("both_n"),
         F.count(F.when(is_promoted("promotion_id"), 1)).alias("promoted"),
         F.count(F.lit(1)).alias("lines"))
-    c = cost_by_product(fin)
+    c = stored_cost_by_product(fin)
     totals = per_product.join(c, "product_id")
     n, mp_n, mp, rrp_n, rrp = (F.col(x) for x in ("cost_rows", "mp_rows", "mp_cents", "rrp_rows", "rrp_cents"))
     sales_pairs = F.col("sale") * n

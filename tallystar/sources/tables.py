@@ -4,12 +4,14 @@ Plain Parquet has no ``MERGE``. A :class:`VersionedTable` therefore never
 overwrites what it reads: every write goes to a new version folder, and a small
 commit marker under ``_versions/`` publishes it once the write has finished.
 A range-partitioned table versions each partition on its own, so a merge that
-touches two date ranges rewrites only those two. One writer at a time is
-assumed.
+touches two date ranges rewrites only those two. A write that stops before its
+marker leaves a folder that no reader looks at, and the next attempt takes a
+new number, so retrying never doubles rows. One writer at a time is assumed.
 
 Layout::
 
     <path>/data/[<part_col>=<k>/]version=<n>/part-*.parquet
+    <path>/_versions/<n>.begun    the number is taken
     <path>/_versions/<n>.full     every partition was written
     <path>/_versions/<n>.part     only the partitions present under version n
 """
@@ -71,6 +73,13 @@ class VersionedTable:
         markers = self._markers()
         return markers[-1][0] if markers else 0
 
+    def _claim_version(self) -> int:
+        """A number that no write has used, not even one that stopped midway."""
+        names = _list_names(self.spark, f"{self.path}/_versions")
+        version = 1 + max((int(n) for n in (name.partition(".")[0] for name in names) if n.isdigit()), default=0)
+        _touch(self.spark, f"{self.path}/_versions/{version:08d}.begun")
+        return version
+
     def _live_paths(self) -> list[str]:
         markers = self._markers()
         if not markers:
@@ -102,7 +111,7 @@ class VersionedTable:
 
     # -- writing
     def _write(self, df: DataFrame, kind: str) -> int:
-        version = self.latest_version() + 1
+        version = self._claim_version()
         parts = ([self.partition_col] if self.partition_col else []) + [VERSION_COL]
         (df.withColumn(VERSION_COL, F.lit(version))
            .write.mode("append").partitionBy(*parts).parquet(f"{self.path}/data"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,13 +14,15 @@ from tallystar.operators.mutate import AmbiguousSourceError, upsert, update_wher
 from tallystar.operators.numbering import with_dense_rank, with_rank, with_row_number
 from tallystar.operators.relational import apply_top, dedupe, nth_highest, sample_n, top_n
 from tallystar.plans.finance import margin_per_order, market_profit
+from tallystar.plans.market_reports import unit_stats
 from tallystar.plans.warehouse import calendar
+from tallystar.sources import tables
 from tallystar.sources.finance import FINANCE_SCHEMAS, Finance
+from tallystar.sources.tables import VersionedTable
 
-# Employees of a small company (made up for the test): id, department, salary.
-EMPLOYEES = [(1, "IT", 15000), (2, "IT", 35000), (3, "HR", 15000), (4, "Payroll", 35000), (5, "IT", 42000),
-             (6, "HR", 15000), (7, "HR", 67000), (8, "Payroll", 67000), (9, "Payroll", 55000),
-             (10, "Payroll", 15000), (11, "HR", 55000), (12, "IT", 96000)]
+# Staff made up for the test: id, team, pay.
+STAFF = [(21, "north", 60), (22, "south", 80), (23, "north", 90), (24, "west", 60), (25, "south", 60),
+         (26, "west", 70), (27, "south", 80), (28, "north", 50)]
 
 
 def finance_of(spark, **rows) -> Finance:
@@ -109,27 +112,60 @@ def test_global_numbering_is_consecutive_across_partitions(spark):
 
 
 def test_rank_and_dense_rank_on_ties(spark):
-    df = spark.createDataFrame([(i, d, s) for i, d, s in EMPLOYEES], "id int, dept string, salary int")
-    ranked = with_rank(df, "salary", ["id"], "r").collect()
-    assert sorted(r.r for r in ranked) == [1, 2, 2, 4, 4, 6, 7, 7, 9, 9, 9, 9]
-    dense = {r.salary: r.d for r in with_dense_rank(df, "salary", "d").collect()}
-    assert dense == {96000: 1, 67000: 2, 55000: 3, 42000: 4, 35000: 5, 15000: 6}
+    df = spark.createDataFrame(STAFF, "id int, team string, pay int")
+    ranked = with_rank(df, "pay", ["id"], "r").collect()
+    assert sorted(r.r for r in ranked) == [1, 2, 2, 4, 5, 5, 5, 8]
+    dense = {r.pay: r.d for r in with_dense_rank(df, "pay", "d").collect()}
+    assert dense == {90: 1, 80: 2, 70: 3, 60: 4, 50: 5}
 
 
 def test_nth_highest_by_rank_can_be_empty(spark):
-    df = spark.createDataFrame([(i, d, s) for i, d, s in EMPLOYEES], "id int, dept string, salary int")
-    assert nth_highest(df, "salary", 2, "rank").first().salary == 67000
-    assert nth_highest(df, "salary", 2, "dense").first().salary == 67000
-    assert nth_highest(df, "salary", 3, "dense").first().salary == 55000
-    assert nth_highest(df, "salary", 3, "rank").count() == 0
+    df = spark.createDataFrame(STAFF, "id int, team string, pay int")
+    assert nth_highest(df, "pay", 2, "rank").first().pay == 80
+    assert nth_highest(df, "pay", 2, "dense").first().pay == 80
+    assert nth_highest(df, "pay", 3, "dense").first().pay == 70
+    assert nth_highest(df, "pay", 3, "rank").count() == 0
 
 
-def test_integer_average_and_group_stats(spark):
-    df = spark.createDataFrame([(i, d, s) for i, d, s in EMPLOYEES], "id int, dept string, salary int")
-    stats = {r.dept: (r.n, r.total, r.avg) for r in df.groupBy("dept").agg(
-        F.count("*").alias("n"), F.sum("salary").alias("total"),
-        (F.sum("salary") / F.count("salary")).cast("int").alias("avg")).collect()}
-    assert stats == {"IT": (4, 188000, 47000), "HR": (4, 152000, 38000), "Payroll": (4, 172000, 43000)}
+def test_market_unit_average_drops_the_fraction(spark):
+    fin = one_line_order(spark, [])
+    line = fin.sales_order_line
+    lines = line.union(line.withColumn("units_sold", F.lit(3))).union(line.withColumn("units_sold", F.lit(None).cast("int")))
+    row = unit_stats(replace(fin, sales_order_line=lines)).first()
+    assert tuple(row)[3:] == (3, 5, 2, 2, 3)
+    lines = line.withColumn("units_sold", F.explode(F.array(F.lit(-1), F.lit(-2))))
+    assert unit_stats(replace(fin, sales_order_line=lines)).first().avg_units == -1
+
+
+def test_pair_totals_beyond_64_bits_are_exact(spark):
+    ts = dt.datetime(2016, 3, 1, 10, 0)
+    fin = one_line_order(spark, [(5, 1, 50.0, 100.0)])
+    costs = spark.range(100_000).select(F.lit(5).cast("bigint").alias("product_id"), F.lit(1).cast("bigint").alias("country_id"),
+                                        F.lit(50.0).alias("manufacturing_price"), F.lit(100.0).alias("rrp"))
+    lines = spark.createDataFrame([(10, 1, 5, 2, 2.0e13, 0, ts)], FINANCE_SCHEMAS["sales_order_line"])
+    row = market_profit(replace(fin, product_cost=costs, sales_order_line=lines), "country").first()
+    assert row.total_sale == 2.0e18 and row.gross_profit == pytest.approx(2.0e18 - 5.0e6, rel=1e-15)
+
+
+def test_retried_write_stores_rows_once(spark, tmp_path, monkeypatch):
+    for part in (None, "p"):
+        table = VersionedTable(spark, str(tmp_path / f"t{part}"), part)
+        rows = spark.range(10).select("id", (F.col("id") % 2).cast("int").alias("p"))
+        table.overwrite(rows)
+        touch = tables._touch
+
+        def stop(session, path):
+            if not path.endswith(".begun"):
+                raise RuntimeError("stopped before the marker")
+            touch(session, path)
+
+        monkeypatch.setattr(tables, "_touch", stop)
+        with pytest.raises(RuntimeError):
+            table.replace_partitions(rows)
+        assert table.read().count() == 10
+        monkeypatch.setattr(tables, "_touch", touch)
+        table.replace_partitions(rows)
+        assert sorted(r.id for r in table.read().collect()) == list(range(10))
 
 
 def test_dedupe_keeps_one_row_per_key_and_prefers_earliest(spark):
@@ -139,15 +175,13 @@ def test_dedupe_keeps_one_row_per_key_and_prefers_earliest(spark):
 
 
 def test_apply_top_inner_and_outer(spark):
-    # Authors and books of a small catalogue, made up for the test.
-    authors = spark.createDataFrame([(i,) for i in range(1, 8)], "author_id int")
-    books = spark.createDataFrame([(1, 500, 1), (2, 300, 2), (3, 700, 1), (4, 400, 3), (5, 650, 5), (6, 400, 3)],
-                                  "id int, price int, author_id int")
-    order = [F.col("price").desc(), F.col("id")]
-    assert apply_top(authors, books, ["author_id"], order, 10).count() == 6
-    outer = apply_top(authors, books, ["author_id"], order, 10, outer=True)
-    assert outer.count() == 9
-    assert sorted(r.author_id for r in outer.filter(F.col("id").isNull()).collect()) == [4, 6, 7]
+    owners = spark.createDataFrame([(i,) for i in range(1, 6)], "owner int")
+    parcels = spark.createDataFrame([(10, 90, 2), (11, 40, 2), (12, 75, 4), (13, 60, 4), (14, 60, 5)], "id int, weight int, owner int")
+    order = [F.col("weight").desc(), F.col("id")]
+    assert sorted(r.id for r in apply_top(owners, parcels, ["owner"], order, 1).collect()) == [10, 12, 14]
+    outer = apply_top(owners, parcels, ["owner"], order, 10, outer=True)
+    assert outer.count() == 7
+    assert sorted(r.owner for r in outer.filter(F.col("id").isNull()).collect()) == [1, 3]
 
 
 def test_top_n_keeps_ties_by_rank(spark):

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from tallystar.plans import finance, loading, order_reports
+from tallystar.plans.finance import margin_per_order
 from tallystar.plans.warehouse import sale_order
 from tallystar.sources.finance import load_finance
 from tallystar.sources.tables import VersionedTable
@@ -59,7 +60,7 @@ def test_range_partitions_are_pruned_and_replaced_alone(spark, tmp_path):
     assert back.filter("p = 2").agg(F.min("v")).first()[0] >= 1000
     assert back.filter("p = 1").agg(F.max("v")).first()[0] < 1000
     text = plan(back.filter("p = 3"))
-    assert "PartitionFilters: [isnotnull(p" in text or "PartitionFilters" in text
+    assert "PartitionFilters: [isnotnull(p" in text
 
 
 def test_warehouse_facts_read_by_date_range(spark, data_root, tmp_path):
@@ -68,4 +69,21 @@ def test_warehouse_facts_read_by_date_range(spark, data_root, tmp_path):
     w.table("fact_sale_order").overwrite(loading.with_partition(sale_order(fin)))
     part = w.read_dates("fact_sale_order", 20160101, 20170101)
     assert part.filter((F.col("date_key") < 20160101) | (F.col("date_key") >= 20170101)).count() == 0
-    assert "PartitionFilters" in plan(part)
+    assert "PartitionFilters: []" not in plan(part) and "PartitionFilters: [" in plan(part)
+
+
+def test_hot_product_is_split_in_the_cost_join(spark, data_root):
+    low = {"autoBroadcastJoinThreshold": "-1", "adaptive.coalescePartitions.enabled": "false",
+           "adaptive.advisoryPartitionSizeInBytes": "1k",
+           "adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k", "adaptive.skewJoin.skewedPartitionFactor": "1.1"}
+    fin = load_finance(spark, os.path.join(data_root, "sf0.01"))
+    before = {k: spark.conf.get(f"spark.sql.{k}") for k in low}
+    try:
+        for k, v in low.items():
+            spark.conf.set(f"spark.sql.{k}", v)
+        out = margin_per_order(fin, fin.sales_order)
+        out.collect()
+        assert "skew=true" in out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(f"spark.sql.{k}", v)
