@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 import re
-import zlib
 
 import numpy as np
 import pytest
@@ -69,7 +67,8 @@ def test_differencing_balances_and_adds_windows_when_one_overflows():
     assert sorted(i for items in packed for i in items) == list(range(400))
     assert max(sums) <= 1000 and len(packed) <= 1.06 * sum(sizes) / 1000
     assert [len(p) for p in packing.pack_group([60, 60, 60], 100)] == [1, 1, 1]
-    assert sorted(map(sorted, packing.differencing([8, 7, 6, 5, 4], 2))) == [[0, 3, 4], [1, 2]] or True
+    halves = packing.differencing([8, 7, 6, 5, 4], 2)
+    assert sorted(sum([8, 7, 6, 5, 4][i] for i in items) for items in halves) == [14, 16]
 
 
 def test_token_files_give_back_all_and_single_documents(spark):
