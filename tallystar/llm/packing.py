@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallystar.llm.tokens import encoder, small_batches
 
-GROUP_WINDOWS = 384
+GROUP_WINDOWS = 256
 
 
 def differencing(sizes: list[int], windows: int) -> list[list[int]]:
@@ -43,13 +43,20 @@ def differencing(sizes: list[int], windows: int) -> list[list[int]]:
 
 
 def pack_group(sizes: list[int], capacity: int) -> list[list[int]]:
-    """Windows of at most ``capacity``: as few as the total allows, one more each time a window overflows."""
-    windows = -(-sum(sizes) // capacity)
+    """Windows of at most ``capacity``: as few as the total allows, more each time a window overflows.
+
+    By how many the count rises follows from how far the fullest window lies
+    above the mean: that much room must be free in each.
+    """
+    total = sum(sizes)
+    windows = -(-total // capacity)
     while True:
         packed = differencing(sizes, windows)
-        if all(sum(sizes[i] for i in items) <= capacity for items in packed):
+        fullest = max((sum(sizes[i] for i in items) for items in packed), default=0)
+        if fullest <= capacity:
             return packed
-        windows += 1
+        room = capacity - (fullest - total // windows)
+        windows = max(windows + 1, -(-total // room) if room > 0 else 0)
 
 
 def pack(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 4096,

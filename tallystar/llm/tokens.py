@@ -20,6 +20,7 @@ from tokenizers import Tokenizer
 CUT = "\x01"
 SPACE_RUN = r"[\s\p{Z}\x{85}\x{1c}-\x{1f}\x{0b}]{2}|\x01"
 BATCH_BYTES = 4 << 20
+JOINED_WORDS = 512
 
 
 class TextEncoder:
@@ -32,6 +33,8 @@ class TextEncoder:
         self.cached_words = cached_words
         with open(tokenizer_path, encoding="utf-8") as f:
             self.keeps_spaces = not (json.load(f).get("normalizer") or {}).get("normalizers")
+        self.mark = "\n" if self.keeps_spaces else f" {CUT} "
+        self.mark_id = self._encode([self.mark])[0][0]
         self._reset()
 
     def _reset(self) -> None:
@@ -40,8 +43,28 @@ class TextEncoder:
         self.starts, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.used = 0
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``words`` in a row, and how many each has.
+
+        Words are joined by a mark that is always one id of its own, which costs
+        far less than a call for each word. A part in which a word holds the mark
+        itself has too many of them and is encoded word by word.
+        """
+        ids, lengths = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        parts = [words[i:i + JOINED_WORDS] for i in range(0, len(words), JOINED_WORDS)]
+        for part, found in zip(parts, self._encode([self.mark.join([*part, ""]) for part in parts])):
+            ends = np.flatnonzero(found == self.mark_id)
+            if len(ends) == len(part) and ends[-1] == len(found) - 1:
+                ids.append(np.delete(found, ends))
+                lengths.append(np.diff(ends, prepend=-1) - 1)
+            else:
+                single = self._encode(part)
+                ids.extend(single)
+                lengths.append(np.fromiter(map(len, single), np.int64, len(single)))
+        return np.concatenate(ids), np.concatenate(lengths)
 
     def _learn(self, words: list[str]) -> np.ndarray:
         """Positions of ``words`` in the store, after encoding the new ones."""
@@ -49,12 +72,11 @@ class TextEncoder:
         if len(self.known) + len(new) > self.cached_words and self.known:
             self._reset()
             new = words
-        encoded = self._encode(new)
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        total = int(lengths.sum())
+        encoded, lengths = self._encode_words(new)
+        total = len(encoded)
         if self.used + total > len(self.ids):
             self.ids = np.concatenate([self.ids[:self.used], np.empty(self.used + 2 * total, np.uint32)])
-        self.ids[self.used:self.used + total] = np.fromiter((i for e in encoded for i in e), np.uint32, total)
+        self.ids[self.used:self.used + total] = encoded
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
         self.starts = np.concatenate([self.starts, self.used + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
@@ -88,7 +110,7 @@ class TextEncoder:
             for i, ids in zip(plain, self._by_word(texts.take(pa.array(plain)))):
                 out[i] = ids
         for i in np.flatnonzero(odd):
-            out[i] = np.array(self._encode([texts[int(i)].as_py()])[0], np.uint32)
+            out[i] = self._encode([texts[int(i)].as_py()])[0]
         return [np.append(ids, np.uint32(self.end_id)) for ids in out]
 
 
