@@ -17,17 +17,20 @@ def key_violations(df: DataFrame, table_name: str, keys: list[str]) -> DataFrame
 
     ``key_value`` joins the parts as text with ``|`` (NULL for the NULL group);
     ``exact_repeats`` is the row count minus the distinct whole rows of the key.
+    Keys are counted alone first; whole rows are compared only for those found.
     """
     has_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
     text = F.concat_ws("|", *[F.col(k).cast("string") for k in keys])
     keyed = df.withColumn("_key_value", F.when(has_null, F.lit(None)).otherwise(text))
+    found = (keyed.groupBy(F.col("_key_value").alias("_found")).count()
+             .filter(F.col("_found").isNull() | (F.col("count") > 1)).select("_found"))
+    keyed = keyed.join(found, F.col("_key_value").eqNullSafe(F.col("_found")), "left_semi")
     per_row = keyed.groupBy("_key_value", *df.columns).agg(F.count(F.lit(1)).alias("_n"))
     per_key = per_row.groupBy("_key_value").agg(
         F.sum("_n").alias("row_count"), F.count(F.lit(1)).alias("_distinct"))
-    return (per_key.filter(F.col("_key_value").isNull() | (F.col("row_count") > 1))
-            .select(F.lit(table_name).alias("table_name"), F.col("_key_value").alias("key_value"),
-                    F.col("row_count").cast("bigint"),
-                    (F.col("row_count") - F.col("_distinct")).cast("bigint").alias("exact_repeats")))
+    return per_key.select(
+        F.lit(table_name).alias("table_name"), F.col("_key_value").alias("key_value"), F.col("row_count").cast("bigint"),
+        (F.col("row_count") - F.col("_distinct")).cast("bigint").alias("exact_repeats"))
 
 
 def orphans(child: DataFrame, child_table: str, child_column: str, parent: DataFrame, parent_column: str,

@@ -60,7 +60,12 @@ def _value_order(value: str, descending: bool) -> Column:
 
 def with_dense_rank(df: DataFrame, value: str, name: str = "dense_rank",
                     descending: bool = True) -> DataFrame:
-    """Dense rank of ``value`` over all rows (ties share, no gaps; NULL last)."""
+    """Dense rank of ``value`` over all rows (ties share, no gaps; NULL last).
+
+    ``df`` is read twice, so it is checkpointed rather than computed twice.
+    """
+    shared_dir(df.sparkSession)
+    df = df.checkpoint(eager=True)
     values = df.select(F.col(value).alias("_value")).distinct()
     ranked = with_row_number(values, [_value_order("_value", descending)], name)
     return (df.join(ranked, df[value].eqNullSafe(ranked["_value"]), "inner")

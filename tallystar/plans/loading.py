@@ -14,10 +14,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.operators.mutate import STATUS_COL, UpsertResult, upsert
+from tallystar.operators.mutate import STATUS_COL, UpsertResult, update_where, upsert
 from tallystar.plans import warehouse as wh
 from tallystar.session import run_dir
-from tallystar.sources.finance import FINANCE_TABLES, Finance, load_finance
+from tallystar.sources.finance import FINANCE_TABLES, Finance, load_finance, read_table
 from tallystar.sources.tables import VersionedTable, range_partition, replicate, write_bucketed, write_clustered, \
     write_projection
 
@@ -180,7 +180,8 @@ def merge_into(w: Warehouse, fin: Finance, name: str) -> DataFrame:
     target = w.read(name)
     if not MERGES[name][1]:
         target = target.distinct()
-    checked = merge_table(target, merge_source(fin, name), name).flagged.checkpoint(eager=True)
+    source = merge_source(fin, name).checkpoint(eager=True)  # read by the key check and by the join
+    checked = merge_table(target, source, name).flagged.checkpoint(eager=True)
     table = w.table(name)
     if name in FACTS:
         flagged = with_partition(checked)
@@ -221,6 +222,79 @@ def dim_date_observed(spark: SparkSession, source_dir: str) -> DataFrame:
     return observed_dates_upsert(table, fin)
 
 
+def carry_renames(products: VersionedTable, dimension: VersionedTable, old: str, new: str) -> DataFrame:
+    """Give products whose name ends in ``old`` the ending ``new``, and the dimension the names of all products.
+
+    ``dimension(product_id, product_name, promotion_year)`` is matched on the
+    product id alone: all rows of a product take its current name, a NULL one
+    included, and a product without a row gets one without a year. Both tables
+    get a new version. Returns the dimension; a second run changes nothing.
+    """
+    name = F.col("product_name")
+    stem = F.left(name, F.length(name) - len(old))
+    products.overwrite(update_where(products.read(), name.endswith(old), {"product_name": F.concat(stem, F.lit(new))}))
+    source = products.read().filter("product_id IS NOT NULL").select("product_id", "product_name").distinct()
+    dimension.overwrite(upsert(dimension.read(), source, ["product_id"], ["product_name"]).merged.distinct())
+    return dimension.read()
+
+
+# --------------------------------------------------------------------------- order lines
+
+
+def append_missing(table: VersionedTable, rows: DataFrame, key: str) -> None:
+    """Append the ``rows`` whose ``key`` the table lacks, each key once; a second run appends nothing.
+
+    Values go to the columns of the same name; columns that ``rows`` lacks are NULL.
+    """
+    stored = table.read()
+    named = rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                          for f in stored.schema])
+    held = stored.select(F.col(key).alias("_held"))
+    new = (named.join(held, F.col(key).eqNullSafe(F.col("_held")), "left_anti")
+           .dropDuplicates([key]).checkpoint(eager=True))
+    if not new.isEmpty():
+        table.append(new)
+
+
+def append_reloaded_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the order lines, then append those that only a second delivery has."""
+    table = VersionedTable(spark, f"{run_dir(spark, 'reloaded-lines')}/sales_order_line")
+    table.overwrite(read_table(spark, source_dir, "sales_order_line"))
+    append_missing(table, read_table(spark, source_dir, "sales_order_line_reload"), "sales_order_line_id")
+    return table.read()
+
+
+def split_lines(fin: Finance, accepted: VersionedTable, rejected: VersionedTable) -> DataFrame:
+    """Write the order lines that the warehouse can take to one table and all others, with the reason, to another.
+
+    Repeated deliveries of a line count once. A line is rejected for the first
+    that applies: its order is unknown or has no date, its product is unknown,
+    or its promotion is given (not NULL or 0) but unknown. Returns both tables
+    as one, with a NULL ``reject_reason`` for accepted lines.
+    """
+    lines = fin.sales_order_line.dropDuplicates(["sales_order_line_id"])
+    orders = fin.sales_order.groupBy(F.col("sales_order_id").alias("_order")).agg(F.max("sales_order_date").alias("_date"))
+    products = fin.product.select(F.col("product_id").alias("_product")).distinct()
+    promotions = fin.promotion.select(F.col("promotion_id").alias("_promotion")).distinct()
+    reason = (F.when(F.col("_order").isNull(), "no order").when(F.col("_date").isNull(), "no date")
+              .when(F.col("_product").isNull(), "no product")
+              .when((F.col("promotion_id") != 0) & F.col("_promotion").isNull(), "no promotion"))
+    judged = (lines.join(orders, F.col("sales_order_id") == F.col("_order"), "left")
+              .join(products, F.col("product_id") == F.col("_product"), "left")
+              .join(promotions, F.col("promotion_id") == F.col("_promotion"), "left")
+              .select(*lines.columns, reason.alias("reject_reason")).checkpoint(eager=True))
+    accepted.overwrite(judged.filter("reject_reason IS NULL").drop("reject_reason"))
+    rejected.overwrite(judged.filter("reject_reason IS NOT NULL"))
+    return accepted.read().withColumn("reject_reason", F.lit(None).cast("string")).unionByName(rejected.read())
+
+
+def clean_line_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines split into those the warehouse can take and those it rejects, with the reason."""
+    path = run_dir(spark, "clean-lines")
+    return split_lines(load_finance(spark, source_dir), VersionedTable(spark, f"{path}/accepted"),
+                       VersionedTable(spark, f"{path}/rejected"))
+
+
 # --------------------------------------------------------------------------- layouts
 
 

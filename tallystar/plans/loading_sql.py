@@ -66,3 +66,23 @@ SELECT * FROM v
 UNION ALL
 SELECT * FROM sales_person WHERE sales_person_id NOT IN (SELECT sales_person_id FROM v)
 """
+
+APPEND_RELOADED_LINES = """
+SELECT sales_order_line_id, sales_order_id, product_id, units_sold, sale_price, promotion_id, entered_at
+FROM sales_order_line
+UNION ALL
+SELECT DISTINCT sales_order_line_id, sales_order_id, product_id, units_sold, sale_price, promotion_id, CAST(NULL AS TIMESTAMP)
+FROM sales_order_line_reload r
+WHERE NOT EXISTS (SELECT 1 FROM sales_order_line l WHERE l.sales_order_line_id = r.sales_order_line_id)
+"""
+
+CLEAN_LINE_LOAD = """
+SELECT DISTINCT l.sales_order_line_id, l.sales_order_id, l.product_id, l.units_sold, l.sale_price, l.promotion_id, l.entered_at,
+  CASE WHEN NOT EXISTS (SELECT 1 FROM sales_order o WHERE o.sales_order_id = l.sales_order_id) THEN 'no order'
+       WHEN NOT EXISTS (SELECT 1 FROM sales_order o WHERE o.sales_order_id = l.sales_order_id
+                        AND o.sales_order_date IS NOT NULL) THEN 'no date'
+       WHEN NOT EXISTS (SELECT 1 FROM product p WHERE p.product_id = l.product_id) THEN 'no product'
+       WHEN l.promotion_id <> 0 AND NOT EXISTS (SELECT 1 FROM promotion m WHERE m.promotion_id = l.promotion_id)
+       THEN 'no promotion' END AS reject_reason
+FROM sales_order_line l
+"""

@@ -14,6 +14,7 @@ Layout::
     <path>/_versions/<n>.begun    the number is taken
     <path>/_versions/<n>.full     every partition was written
     <path>/_versions/<n>.part     only the partitions present under version n
+    <path>/_versions/<n>.more     rows added to those of the versions before n
 """
 
 from __future__ import annotations
@@ -62,7 +63,7 @@ class VersionedTable:
         out = []
         for name in _list_names(self.spark, f"{self.path}/_versions"):
             number, _, kind = name.partition(".")
-            if number.isdigit() and kind in ("full", "part"):
+            if number.isdigit() and kind in ("full", "part", "more"):
                 out.append((int(number), kind))
         return sorted(out)
 
@@ -88,7 +89,7 @@ class VersionedTable:
         committed = {n for n, _ in markers if n >= full}
         data = f"{self.path}/data"
         if not self.partition_col:
-            return [f"{data}/{VERSION_COL}={max(committed)}"]
+            return [f"{data}/{VERSION_COL}={n}" for n in sorted(committed)]
         paths = []
         for part in _list_names(self.spark, data, f"{self.partition_col}=*"):
             versions = [int(v.split("=", 1)[1]) for v in _list_names(self.spark, f"{data}/{part}", "version=*")]
@@ -112,9 +113,11 @@ class VersionedTable:
     # -- writing
     def _write(self, df: DataFrame, kind: str) -> int:
         version = self._claim_version()
-        parts = ([self.partition_col] if self.partition_col else []) + [VERSION_COL]
-        (df.withColumn(VERSION_COL, F.lit(version))
-           .write.mode("append").partitionBy(*parts).parquet(f"{self.path}/data"))
+        if self.partition_col:
+            (df.withColumn(VERSION_COL, F.lit(version))
+               .write.mode("append").partitionBy(self.partition_col, VERSION_COL).parquet(f"{self.path}/data"))
+        else:  # a folder of its own, which exists even if ``df`` is empty
+            df.write.parquet(f"{self.path}/data/{VERSION_COL}={version}")
         _touch(self.spark, f"{self.path}/_versions/{version:08d}.{kind}")
         return version
 
@@ -122,6 +125,12 @@ class VersionedTable:
         """Publish ``df`` as the whole table; returns the new version number."""
         return self._write(df, "full")
 
+    def append(self, df: DataFrame) -> int:
+        """Add the rows of ``df`` to an unpartitioned table; the files it has stay as they are."""
+        if self.partition_col:
+            raise ValueError("a partitioned table takes whole partitions only")
+        return self._write(df, "more" if self.exists() else "full")
+
     def replace_partitions(self, df: DataFrame) -> int:
         """Publish the complete new content of the partitions present in ``df``.
 

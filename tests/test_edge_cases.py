@@ -14,6 +14,7 @@ from tallystar.operators.mutate import AmbiguousSourceError, upsert, update_wher
 from tallystar.operators.numbering import with_dense_rank, with_rank, with_row_number
 from tallystar.operators.relational import apply_top, dedupe, nth_highest, sample_n, top_n
 from tallystar.plans.finance import margin_per_order, market_profit
+from tallystar.plans.loading import append_missing, carry_renames
 from tallystar.plans.market_reports import unit_stats
 from tallystar.plans.warehouse import calendar
 from tallystar.sources import tables
@@ -216,3 +217,33 @@ def test_week_number_and_year_difference(spark):
     df = spark.createDataFrame([(dt.date(2021, 1, 1), dt.date(2020, 12, 31))], "a date, b date")
     row = df.select(years_since("b", F.col("a")).alias("y"), week_of_year_sunday("a").alias("w")).first()
     assert (row.y, row.w) == (1, 1)
+
+
+def test_append_adds_missing_keys_once_and_keeps_stored_rows(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "lines"))
+    table.overwrite(spark.createDataFrame([(1, 10, "a"), (1, 10, "a"), (2, 20, None)], "id long, units int, note string"))
+    more = spark.createDataFrame([(99, 2), (30, 3), (30, 3), (40, 4)], "units int, id long")
+    for _ in range(2):
+        append_missing(table, more, "id")
+        assert sorted(map(tuple, table.read().fillna("").collect())) == [
+            (1, 10, "a"), (1, 10, "a"), (2, 20, ""), (3, 30, ""), (4, 40, "")]
+    assert table.latest_version() == 2
+
+
+def test_renames_reach_all_rows_of_a_product(spark, tmp_path):
+    products, dimension = (VersionedTable(spark, str(tmp_path / name)) for name in ("product", "dimension"))
+    products.overwrite(spark.createDataFrame(
+        [(1, "Lamp old"), (2, None), (3, "Desk OLD"), (4, "Chair old ")], "product_id long, product_name string"))
+    dimension.overwrite(spark.createDataFrame(
+        [(1, "Lamp", 2001), (1, "Lamp old", 2002), (2, "Rug", 2001), (9, "Gone", 2003)],
+        "product_id long, product_name string, promotion_year int"))
+    for _ in range(2):
+        found = {tuple(r) for r in carry_renames(products, dimension, " old", " new").collect()}
+        assert found == {(1, "Lamp new", 2001), (1, "Lamp new", 2002), (2, None, 2001), (3, "Desk OLD", None),
+                         (4, "Chair old ", None), (9, "Gone", 2003)}
+
+
+def test_empty_table_can_be_stored(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "empty"))
+    table.overwrite(spark.createDataFrame([], "id long"))
+    assert table.read().count() == 0
