@@ -321,8 +321,12 @@ def fact_range_layout(spark: SparkSession, source_dir: str) -> DataFrame:
         partition_profile(w.table(name).read(), name, FACT_BOUNDS) for name in FACTS])
 
 
-def line_layouts(spark: SparkSession, fin: Finance, path: str, buckets: int = 8) -> DataFrame:
-    """Clustered, narrow sorted and bucketed copies of the order lines; counts read back."""
+def line_layouts(spark: SparkSession, fin: Finance, path: str, buckets: int | None = None) -> DataFrame:
+    """Clustered, narrow sorted and bucketed copies of the order lines; counts read back.
+
+    There are as many ``buckets`` as the session has shuffle partitions, unless given.
+    """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     lines, orders = fin.sales_order_line, fin.sales_order
     write_clustered(lines, f"{path}/clustered", ["sales_order_id", "sales_order_line_id"])
     write_projection(lines, f"{path}/projection", ["sales_order_id"], ["product_id", "units_sold", "sale_price"])
