@@ -122,12 +122,12 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 4096
 
 
 def packed_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """``docs`` packed into sequences of 4096 word-piece ids, with a checksum of each piece's ids."""
+    """``docs`` packed into sequences of 4096 word-piece ids: the rows of ``pack`` and a checksum of each piece's ids."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack(docs, path, end_id=2).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+        "doc_id", "start", "length", "ids", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def document_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document packed into training sequences."""
-    return packed_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    """Where every document lies in the training sequences, with checksums in place of the ids."""
+    return packed_documents(spark.read.parquet(f"{sf_dir}/documents.parquet")).drop("ids")

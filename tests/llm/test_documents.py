@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
+import corpus_pipeline
 from tallystar.llm import language_id, mixing, packing, secret_scan, simhash, token_files, tokens
 from tallystar.session import run_dir
 
@@ -60,6 +62,16 @@ def test_packing_places_every_id_once(spark):
     assert packing.pack(docs.limit(0), path, 2).count() == 0
 
 
+def test_pipeline_ends_with_the_token_ids(spark):
+    _, plain = tokenizer("word_bpe_49k.json")
+    rows = corpus_pipeline.pack_sequences(spark, documents(spark, ODD_TEXTS), "").collect()
+    found = {}
+    for r in sorted(rows, key=lambda r: r.start):
+        assert r.ids_crc32 == zlib.crc32(r.ids)
+        found.setdefault(r.doc_id, []).extend(np.frombuffer(r.ids, "<u4").tolist())
+    assert found == {i: plain(t) for i, t in enumerate(ODD_TEXTS)}
+
+
 def test_differencing_balances_and_adds_windows_when_one_overflows():
     sizes = [int(x) for x in np.random.default_rng(3).integers(1, 1000, 400)]
     packed = packing.pack_group(sizes, 1000)
