@@ -40,15 +40,15 @@ def fingerprints_of(texts: list[str | None], shingle: int) -> np.ndarray:
     return out
 
 
-def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``(doc_id, fingerprint)`` for every row; the fingerprint's 64 bits are stored as a signed long."""
+def fingerprints(docs: DataFrame, shingle: int = 3, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """``keys``, which are longs, and ``fingerprint`` for every row; its 64 bits are stored as a signed long."""
     def run(batches):
         for whole in batches:
             for batch in small_batches(whole, "text", 2 << 20):
                 prints = fingerprints_of(batch["text"].to_pylist(), shingle).view(np.int64)
-                yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(prints)], ["doc_id", "fingerprint"])
+                yield pa.RecordBatch.from_arrays([*(batch[k] for k in keys), pa.array(prints)], [*keys, "fingerprint"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, fingerprint long")
+    return docs.select(*keys, "text").mapInArrow(run, ", ".join(f"{k} long" for k in (*keys, "fingerprint")))
 
 
 def near(prints: np.ndarray, table: np.ndarray, one: np.ndarray, one_row: np.ndarray, most: int) -> np.ndarray:
@@ -144,20 +144,31 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, most_bits: int = 3) -> Da
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, most_bits: int = 3) -> DataFrame:
-    """``docs`` with one document left of each group: the one with the smallest ``doc_id``.
+    """``docs`` with one row left of each group of near duplicates: the one with the smallest ``doc_id``.
 
-    All its columns stay. Rows that repeat a ``doc_id`` count as one document,
-    of which one row stays; a row without a ``doc_id`` stays if no other
-    document has its fingerprint.
+    All its columns stay. Groups are made of fingerprints alone, so different
+    texts under one ``doc_id`` are judged apart, and a row without a ``doc_id``
+    goes only if its own group has another row.
     """
-    found = materialise(near_duplicates(docs, shingle, most_bits), "groups")
-    dropped = found.where("doc_id <> component_id").select("doc_id").distinct()
-    repeated = found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").limit(1).count()
-    same_print = found.where("doc_id is null and component_id is not null").limit(1).count()
-    kept = docs.join(dropped, "doc_id", "left_anti")
-    if repeated:
-        kept = kept.where("doc_id is null").union(kept.where("doc_id is not null").dropDuplicates(["doc_id"]))
-    return kept.where("doc_id is not null") if same_print else kept
+    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    texts = fingerprints(keyed, shingle, ("doc_id", "text_key")).groupBy("fingerprint", "doc_id", "text_key").agg(
+        F.count("*").alias("copies"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "copies"))
+    prints = materialise(texts.groupBy("fingerprint").agg(first.alias("first")), "fingerprints")
+    found = components(fingerprint_links(prints.select("fingerprint", F.col("fingerprint").alias("node")), most_bits))
+    kept = materialise(
+        prints.join(found, F.col("fingerprint") == F.col("node"), "left")
+        .groupBy(F.coalesce("component", "fingerprint").alias("group")).agg(F.min("first").alias("first"))
+        .select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_key").alias("kept_key"), "first.copies"), "groups")
+
+    def rows(keys: DataFrame) -> DataFrame:
+        same = docs["doc_id"].eqNullSafe(keys["kept_id"]) & (F.xxhash64(docs["text"]) == keys["kept_key"])
+        return docs.join(keys, same, "left_semi")
+
+    repeated = kept.where("copies > 1")
+    if not repeated.limit(1).count():
+        return rows(kept)
+    return rows(kept.where("copies = 1")).union(rows(repeated).dropDuplicates(["doc_id", "text"]))
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

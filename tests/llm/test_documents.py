@@ -142,6 +142,16 @@ def test_simhash_groups_equal_brute_force(spark):
     assert simhash.near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_near_duplicates_are_dropped_row_by_row(spark):
+    own = [" ".join(f"{name}{i}" for i in range(40)) for name in "abcde"]
+    rows = [(1, own[0]), (None, own[0]), (None, own[1]), (None, own[2]), (None, own[2]),
+            (2, own[0]), (2, own[3]), (3, own[4]), (3, own[4])]
+    docs = documents(spark, [t for _, t in rows], ids=[i for i, _ in rows])
+    kept = simhash.drop_near_duplicates(docs)
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == list(zip(own, [1, None, None, 2, 3]))
+    assert kept.columns == docs.columns
+
+
 def test_large_bucket_yields_a_spanning_tree_of_its_near_fingerprints():
     rng = np.random.default_rng(2)
     near = np.unique(np.uint64(1 << 40) ^ (np.uint64(1) << rng.integers(0, 30, 200).astype(np.uint64)))
