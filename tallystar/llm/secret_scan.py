@@ -16,6 +16,8 @@ PATTERNS = {  # kind: (pattern of a hit, fewest characters of what follows the n
     "hex": (r"(?<![0-9a-f])[0-9a-f]{24,}", 24),
 }
 CREDENTIAL = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}"
+WORD = (r"^([a-z]*([A-Z][a-z]+){0,8}|[A-Z]+)[0-9]{0,4}$"  # summer, NewsLetter, IMG2021
+        r"|^[0-9]+([A-Za-z]{0,2}|x[0-9]+)$|^.{0,3}$")  # 2021, 20px, 640x480, b2b
 MASK = "[secret]"
 BLOCK = 256
 
@@ -68,32 +70,34 @@ def base_spans(text: Column) -> Column:
 
 
 def credentials(text: Column) -> Column:
-    """Long runs that mix letters and digits, as credentials do and words don't."""
-    return F.filter(hits(text, CREDENTIAL), lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]"))
+    """Long runs that mix letters and digits, as credentials do, and aren't just words and numbers, as paths are."""
+    return F.filter(hits(text, CREDENTIAL), lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]") & F.exists(
+        F.split(s["value"], "[+/_-]"), lambda part: ~part.rlike(WORD)))
 
 
-def held_by_few(found: DataFrame, most_owners: int) -> DataFrame:
-    """Credentials of ``found(doc_id, text_key, owner, credentials)`` that at most ``most_owners`` owners hold.
+def held_by_few(found: DataFrame, most_owners: int, most_repositories: int) -> DataFrame:
+    """Credentials of ``found(doc_id, text_key, owner, credentials)`` that few owners hold, in few repositories.
 
-    One row per place: ``doc_id, text_key, start, end`` and in how many
-    repositories and owners the value stands. Values are compared by hash;
-    repeats are counted down to one row per value and holder first, so that a
-    value in very many documents is no burden.
+    One row per place: ``doc_id, text_key, start, end``. Values are compared by
+    hash; repeats are counted down to one row per value and holder first, so
+    that a value in very many documents is no burden.
     """
     places = found.select("doc_id", "text_key", "owner", F.explode("credentials").alias("c")).select(
         "doc_id", "text_key", "owner", F.sha2("c.value", 256).alias("print"), "c.start", "c.end")
     owners = places.select("print", "owner").distinct().groupBy("print").agg(F.count("*").alias("owners"))
     repositories = places.select("print", "doc_id").distinct().groupBy("print").agg(F.count("*").alias("repositories"))
-    few = owners.where(F.col("owners") <= most_owners).join(repositories, "print")
+    few = owners.where(F.col("owners") <= most_owners).join(
+        repositories.where(F.col("repositories") <= most_repositories), "print").select("print")
     return places.drop("owner").distinct().join(few, "print").drop("print")
 
 
-def scan(docs: DataFrame, most_owners: int = 3) -> DataFrame:
+def scan(docs: DataFrame, most_owners: int = 3, most_repositories: int = 10) -> DataFrame:
     """Secrets in every text of ``docs(doc_id, text, source)``.
 
     ``base`` holds the hits of the patterns. ``live`` holds credentials, named
-    or not, that at most ``most_owners`` sources of the corpus hold: a value
-    that more of them share is taken for a copied example. Both are arrays of
+    or not, that at most ``most_owners`` sources and ``most_repositories``
+    documents of the corpus hold: a value that more of them share is taken for a
+    copied example. Both are arrays of
     ``(start, place, kind, end)`` in order. Each document counts as a repository
     and its source as the owner; a missing source is an owner too. A null or
     empty text has no secrets. Repeated rows each come back with the same
@@ -102,21 +106,21 @@ def scan(docs: DataFrame, most_owners: int = 3) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     found = materialise(docs.select("doc_id", F.xxhash64(text).alias("text_key"), F.col("source").alias("owner"),
                                     base_spans(text).alias("base"), credentials(text).alias("credentials")), "secrets")
-    live = held_by_few(found, most_owners).groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_list(F.struct(
+    live = held_by_few(found, most_owners, most_repositories).groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_list(F.struct(
         "start", F.lit(len(PATTERNS)).alias("place"), F.lit("live").alias("kind"), "end"))).alias("live"))
     live = live.withColumnsRenamed({"doc_id": "d", "text_key": "k"})
     return found.join(live, F.expr("doc_id <=> d and text_key = k"), "left").select(
         "doc_id", "text_key", "base", F.coalesce("live", F.array().cast(live.schema["live"].dataType)).alias("live"))
 
 
-def mask_live_secrets(docs: DataFrame, most_owners: int = 3) -> DataFrame:
+def mask_live_secrets(docs: DataFrame, most_owners: int = 3, most_repositories: int = 10) -> DataFrame:
     """``docs`` with every live credential replaced by ``[secret]``; all rows and columns stay.
 
     A column ``n_chars`` follows the new length. Values that many sources share,
     and texts without credentials, stay as they are.
     """
     rows = docs.select(F.struct("*").alias("row"))
-    live = scan(docs, most_owners).where(F.size("live") > 0).select("doc_id", "text_key", "live").distinct()
+    live = scan(docs, most_owners, most_repositories).where(F.size("live") > 0).select("doc_id", "text_key", "live").distinct()
     text = F.col("row.text")
     found, gaps = F.regexp_extract_all(text, F.lit(CREDENTIAL), F.lit(0)), F.split(text, CREDENTIAL, -1)
     starts = F.transform("live", lambda s: s["start"])

@@ -215,6 +215,15 @@ def test_widely_shared_credentials_are_examples(spark):
     assert [masked[i].text for i in range(1, 7)] == texts[1:]
 
 
+def test_examples_of_one_source_and_paths_are_not_live(spark):
+    # made-up credentials for the test
+    own, copied = "q1w2e3r4t5y6u7i8o9p0", "exampleexample0000exampleexample"
+    paths = "https://example.org/blog/2021/summer-news and img/IMG2021_640x480-NewsLetter"
+    docs = documents(spark, [f"{own} {copied}", *[f"see {copied}"] * 30, paths])
+    live = {r.doc_id: [(s.start, s.end) for s in r.live] for r in secret_scan.scan(docs).collect()}
+    assert live == {0: [(0, 20)], **{i: [] for i in range(1, 32)}}
+
+
 def brute_targets(sizes, weights, share, epochs):
     held, total = {}, share * sum(sizes.values())
     while True:
