@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystar.llm.storage import materialise
@@ -56,15 +56,20 @@ def hits(text: Column, pattern: str) -> Column:
         F.split(text, pattern, -1), lambda gaps: let(steps(found, gaps), lambda each: placed(found, each)))).otherwise(none))
 
 
-def base_spans(text: Column) -> Column:
-    """Hits of all patterns that are long enough, as ``(start, place, kind, end)`` in that order."""
+def base_hits(text: Column) -> Column:
+    """Hits of all patterns that are long enough, as ``(start, place, kind, end, value, value_start)`` in that order.
+
+    The value is what follows the name, without full stops at its end, or else the whole hit.
+    """
     def of(place: int, kind: str) -> Column:
         pattern, least = PATTERNS[kind]
         found = hits(text, pattern)
+        value = (lambda s: F.regexp_extract(s["value"], pattern, 2)) if kind == "assign" else (lambda s: s["value"])
         if kind == "assign":
-            found = F.filter(found, lambda s: F.length(F.regexp_extract(s["value"], pattern, 2)) >= least)
+            found = F.filter(found, lambda s: F.length(value(s)) >= least)
         return F.transform(found, lambda s: F.struct(
-            s["start"].alias("start"), F.lit(place).alias("place"), F.lit(kind).alias("kind"), s["end"].alias("end")))
+            s["start"].alias("start"), F.lit(place).alias("place"), F.lit(kind).alias("kind"), s["end"].alias("end"),
+            F.rtrim(value(s), F.lit(".")).alias("value"), (s["end"] - F.length(value(s))).alias("value_start")))
 
     return F.array_sort(F.concat(*(of(i, kind) for i, kind in enumerate(PATTERNS))))
 
@@ -76,14 +81,14 @@ def credentials(text: Column) -> Column:
 
 
 def held_by_few(found: DataFrame, most_owners: int, most_repositories: int) -> DataFrame:
-    """Credentials of ``found(doc_id, text_key, owner, credentials)`` that few owners hold, in few repositories.
+    """Values of ``found(doc_id, text_key, owner, values)`` that few owners hold, in few repositories.
 
     One row per place: ``doc_id, text_key, start, end``. Values are compared by
     hash; repeats are counted down to one row per value and holder first, so
     that a value in very many documents is no burden.
     """
-    places = found.select("doc_id", "text_key", "owner", F.explode("credentials").alias("c")).select(
-        "doc_id", "text_key", "owner", F.sha2("c.value", 256).alias("print"), "c.start", "c.end")
+    places = found.select("doc_id", "text_key", "owner", F.explode("values").alias("v")).select(
+        "doc_id", "text_key", "owner", F.sha2("v.value", 256).alias("print"), "v.start", "v.end")
     owners = places.select("print", "owner").distinct().groupBy("print").agg(F.count("*").alias("owners"))
     repositories = places.select("print", "doc_id").distinct().groupBy("print").agg(F.count("*").alias("repositories"))
     few = owners.where(F.col("owners") <= most_owners).join(
@@ -91,44 +96,67 @@ def held_by_few(found: DataFrame, most_owners: int, most_repositories: int) -> D
     return places.drop("owner").distinct().join(few, "print").drop("print")
 
 
+def merged(places: DataFrame) -> DataFrame:
+    """``places(doc_id, text_key, start, end)`` with those of a text that overlap made one."""
+    before = Window.partitionBy("doc_id", "text_key").orderBy("start", "end")
+    reached = F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    apart = places.withColumn("apart", F.when(F.col("start") < reached, 0).otherwise(1))
+    return apart.withColumn("part", F.sum("apart").over(before.rowsBetween(Window.unboundedPreceding, 0))).groupBy(
+        "doc_id", "text_key", "part").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+
+
 def scan(docs: DataFrame, most_owners: int = 3, most_repositories: int = 10) -> DataFrame:
     """Secrets in every text of ``docs(doc_id, text, source)``.
 
-    ``base`` holds the hits of the patterns. ``live`` holds credentials, named
-    or not, that at most ``most_owners`` sources and ``most_repositories``
-    documents of the corpus hold: a value that more of them share is taken for a
-    copied example. Both are arrays of
-    ``(start, place, kind, end)`` in order. Each document counts as a repository
+    ``base`` holds the hits of the patterns. ``live`` holds the values of these
+    hits and other credentials, if at most ``most_owners`` sources and
+    ``most_repositories`` documents of the corpus hold them: a value that more
+    sources share, or that one source repeats in more documents, is taken for a
+    copied example. Both are arrays of ``(start, place, kind, end)`` in order;
+    live places that overlap are one. Each document counts as a repository
     and its source as the owner; a missing source is an owner too. A null or
     empty text has no secrets. Repeated rows each come back with the same
     result; rows that share a ``doc_id`` but not the text are kept apart.
     """
     text = F.coalesce("text", F.lit(""))
     found = materialise(docs.select("doc_id", F.xxhash64(text).alias("text_key"), F.col("source").alias("owner"),
-                                    base_spans(text).alias("base"), credentials(text).alias("credentials")), "secrets")
-    live = held_by_few(found, most_owners, most_repositories).groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_list(F.struct(
+                                    base_hits(text).alias("base"), credentials(text).alias("credentials")), "secrets")
+    named = F.transform("base", lambda s: F.struct(
+        s["value"].alias("value"), s["value_start"].alias("start"), (s["value_start"] + F.length(s["value"])).alias("end")))
+    values = F.filter(F.concat(named, "credentials"), lambda v: v["value"] != "")
+    few = held_by_few(found.select("doc_id", "text_key", "owner", values.alias("values")), most_owners, most_repositories)
+    live = merged(few).groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_list(F.struct(
         "start", F.lit(len(PATTERNS)).alias("place"), F.lit("live").alias("kind"), "end"))).alias("live"))
     live = live.withColumnsRenamed({"doc_id": "d", "text_key": "k"})
+    base = F.transform("base", lambda s: F.struct(*(s[c].alias(c) for c in ("start", "place", "kind", "end"))))
     return found.join(live, F.expr("doc_id <=> d and text_key = k"), "left").select(
-        "doc_id", "text_key", "base", F.coalesce("live", F.array().cast(live.schema["live"].dataType)).alias("live"))
+        "doc_id", "text_key", base.alias("base"), F.coalesce("live", F.array().cast(live.schema["live"].dataType)).alias("live"))
+
+
+def masked_text(text: Column, spans: Column) -> Column:
+    """``text`` with ``MASK`` in place of each of ``spans(start, end)``, which are in order and don't overlap."""
+    def part(chars: Column, start: Column, end: Column) -> Column:
+        return F.array_join(F.slice(chars, (start + 1).cast("int"), (end - start).cast("int")), "")
+
+    def end_before(i: Column) -> Column:
+        return F.when(i > 0, F.get(spans, i - 1)["end"]).otherwise(F.lit(0).cast("long"))
+
+    return let(F.split(text, ""), lambda chars: F.concat(
+        F.array_join(F.transform(spans, lambda s, i: F.concat(part(chars, end_before(i), s["start"]), F.lit(MASK))), ""),
+        part(chars, end_before(F.size(spans)), F.size(chars))))
 
 
 def mask_live_secrets(docs: DataFrame, most_owners: int = 3, most_repositories: int = 10) -> DataFrame:
-    """``docs`` with every live credential replaced by ``[secret]``; all rows and columns stay.
+    """``docs`` with every live value replaced by ``[secret]``; all rows and columns stay.
 
-    A column ``n_chars`` follows the new length. Values that many sources share,
-    and texts without credentials, stay as they are.
+    A column ``n_chars`` follows the new length. Copied examples, and texts
+    without credentials, stay as they are.
     """
     rows = docs.select(F.struct("*").alias("row"))
     live = scan(docs, most_owners, most_repositories).where(F.size("live") > 0).select("doc_id", "text_key", "live").distinct()
     text = F.col("row.text")
-    found, gaps = F.regexp_extract_all(text, F.lit(CREDENTIAL), F.lit(0)), F.split(text, CREDENTIAL, -1)
-    starts = F.transform("live", lambda s: s["start"])
-    pieces = F.transform(F.arrays_zip(gaps.alias("gap"), hits(text, CREDENTIAL).alias("hit")), lambda p: F.concat(
-        p["gap"], F.when(p["hit"].isNull(), "").when(F.array_contains(starts, p["hit"]["start"]), MASK)
-        .otherwise(p["hit"]["value"])))
     masked = rows.join(live, F.expr("row.doc_id <=> doc_id and xxhash64(row.text) = text_key"), "left").withColumn(
-        "new", F.when(F.col("live").isNotNull() & (F.size(found) > 0), F.array_join(pieces, "")).otherwise(text))
+        "new", F.when(F.col("live").isNotNull(), masked_text(text, F.col("live"))).otherwise(text))
     changed = {"text": F.col("new")} | ({"n_chars": F.when(F.col("live").isNull(), F.col("row.n_chars")).otherwise(
         F.length("new")).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
     return masked.select(*(changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns))

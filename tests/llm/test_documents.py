@@ -215,6 +215,15 @@ def test_widely_shared_credentials_are_examples(spark):
     assert [masked[i].text for i in range(1, 7)] == texts[1:]
 
 
+def test_named_values_of_few_owners_are_masked(spark):
+    # made-up credentials for the test
+    texts = ["é😀 password: hunter22. Then token = correcthorsebattery", "AKIA" + "Q" * 16 + " or " + "f" * 24,
+             'x secret="a1b2c3d4e5f6a7b8c9d0.e1f2==" y', *["password: changeme."] * 4]
+    masked = secret_scan.mask_live_secrets(documents(spark, texts, sources=[*"aaabcde"])).collect()
+    assert [r.text for r in sorted(masked, key=lambda r: r.doc_id)] == [
+        "é😀 password: [secret]. Then token = [secret]", "[secret] or [secret]", 'x secret="[secret]" y', *texts[3:]]
+
+
 def test_examples_of_one_source_and_paths_are_not_live(spark):
     # made-up credentials for the test
     own, copied = "q1w2e3r4t5y6u7i8o9p0", "exampleexample0000exampleexample"
