@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystar.llm.tokens import small_batches
@@ -19,6 +19,7 @@ BLANK, EDGE = 32, 1
 FACTORS = np.random.default_rng(11).integers(1 << 40, 1 << 63, ORDER, dtype=np.uint64) | np.uint64(1)
 TEXT_BYTES = 2 << 20
 UNDECIDED = "und"
+FEW_TEXTS = 20
 
 
 @lru_cache(maxsize=1)
@@ -121,11 +122,24 @@ def fit_levels(text: list[str], counts: np.ndarray) -> list[Level]:
 
 @dataclass
 class LanguageModel:
-    """Models per language and what calibration found: sharpness of the score, usual entropy and its largest excess."""
+    """Models per language and what calibration found.
+
+    That is the sharpness of the score and, for each language in order, the
+    usual entropy of its texts and the largest excess over it.
+    """
     models: dict[str, list[Level]]
     sharpness: float = 1.0
-    usual: float = 0.0
-    excess: float = float("inf")
+    usual: list[float] = field(default_factory=list)
+    excess: list[float] = field(default_factory=list)
+
+    def __post_init__(self):
+        self.usual = self.usual or [0.0] * len(self.models)
+        self.excess = self.excess or [float("inf")] * len(self.models)
+
+
+def excesses(bits: np.ndarray, letters: np.ndarray, usual: np.ndarray | float) -> np.ndarray:
+    """How far entropies lie above the usual one; short texts, whose entropies vary more, count less."""
+    return (bits - usual) * np.sqrt(np.minimum(letters, 400))
 
 
 class Scorer:
@@ -172,8 +186,9 @@ class Scorer:
     def accepts(self, texts: pa.Array) -> np.ndarray:
         """Whether each text has letters and reads like one of the languages."""
         bits, letters = self.entropies(texts)
-        far = (bits.min(axis=1) - self.model.usual) * np.sqrt(np.minimum(letters, 400))
-        return (letters > 0) & (far <= self.model.excess)
+        nearest = bits.argmin(axis=1)
+        far = excesses(bits.min(axis=1), letters, np.array(self.model.usual)[nearest])
+        return (letters > 0) & (far <= np.array(self.model.excess)[nearest])
 
 
 def count_ngrams(docs: DataFrame) -> DataFrame:
@@ -203,17 +218,23 @@ def fit(docs: DataFrame, max_grams: int = 400_000, max_rows: int = 1_000_000,
 
     The classifier learns from at most about ``max_rows`` labelled texts, chosen
     by a hash of the text, and keeps each language's ``max_grams`` most frequent
-    n-grams. One text in sixteen, up to about ``calibration_rows``, is not
-    learnt from but sets how sharply entropies turn into scores, and how far an
-    entropy may exceed the usual one: half as far again as all but
-    ``false_rejects`` of these texts do.
+    n-grams. One text in sixteen of each language is not learnt from but sets
+    how sharply entropies turn into scores, and how far an entropy may exceed
+    the usual one of its language: half as far again as all but
+    ``false_rejects`` of these texts do. These are up to about
+    ``calibration_rows`` in all, shared equally by the languages; a language
+    with few texts gives up to a quarter of them.
     """
     spark = docs.sparkSession
     labelled = docs.select("text", "lang").where("text is not null and lang is not null")
-    rows = labelled.count()
+    sizes = dict(map(tuple, labelled.groupBy("lang").count().collect()))
+    if not sizes:
+        return LanguageModel({})
+    rows, each = sum(sizes.values()), max(calibration_rows / len(sizes), FEW_TEXTS)
+    shares = {lang: max(min(1 / 16, each / n), min(1 / 4, FEW_TEXTS / n)) for lang, n in sizes.items()}
+    held = F.element_at(F.create_map(*(F.lit(x) for pair in shares.items() for x in pair)), F.col("lang"))
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 32)) / (1 << 32)
-    held = min(1 / 16, calibration_rows / max(rows, 1))
-    counts = count_ngrams(labelled.where((place >= held) & (place < held + max_rows / max(rows, 1))))
+    counts = count_ngrams(labelled.where((place >= held) & (place < held + max_rows / rows)))
     top = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     kept = counts.withColumn("rank", F.row_number().over(top)).where(F.col("rank") <= max_grams)
 
@@ -237,6 +258,11 @@ def fit(docs: DataFrame, max_grams: int = 400_000, max_rows: int = 1_000_000,
 
 
 def calibrate(model: LanguageModel, checked: pd.DataFrame, false_rejects: float) -> None:
+    """Set the sharpness of ``model`` and each language's limits from texts that were not learnt from.
+
+    A language's limits come from its own texts that are also nearest to it; one
+    without such texts takes the widest limits of the others.
+    """
     if checked.empty:
         return
     bits, names = np.stack(checked["bits"]), list(model.models)
@@ -247,10 +273,16 @@ def calibrate(model: LanguageModel, checked: pd.DataFrame, false_rejects: float)
         return -np.log(np.maximum(odds[np.arange(len(right)), right] / odds.sum(axis=1), 1e-9)).mean()
 
     model.sharpness = min((2.0 ** k for k in range(-3, 8)), key=loss)
-    best = bits.min(axis=1)
-    model.usual = float(np.median(best))
-    far = (best - model.usual) * np.sqrt(np.minimum(checked["letters"], 400))
-    model.excess = 1.5 * max(float(np.quantile(far, 1 - false_rejects)), 20.0)
+    letters, clear = checked["letters"].to_numpy(), bits.argmin(axis=1) == right
+    limits = {}
+    for i in np.unique(right[clear]):
+        own = clear & (right == i)
+        usual = float(np.median(bits[own, i]))
+        far = excesses(bits[own, i], letters[own], usual)
+        limits[i] = usual, 1.5 * max(float(np.quantile(far, 1 - false_rejects)), 20.0)
+    if limits:
+        widest = tuple(map(max, zip(*limits.values())))
+        model.usual, model.excess = map(list, zip(*(limits.get(i, widest) for i in range(len(names)))))
 
 
 def entropies(spark: SparkSession, docs: DataFrame, model: LanguageModel, columns: list[str]) -> DataFrame:
@@ -276,7 +308,7 @@ def identify(docs: DataFrame, model: LanguageModel, columns: list[str]) -> DataF
 
     The language with the fewest bits per letter wins; ties go to the first
     name. ``score`` is its calibrated share against the others. A text whose
-    bits exceed the calibrated limit, which is wider for short texts, keeps its
+    bits exceed that language's limit, which is wider for short texts, keeps its
     nearest language but isn't ``accepted``. A null text, one without letters,
     or any text when the model knows no language is ``und`` with score 0.
     """
@@ -286,12 +318,16 @@ def identify(docs: DataFrame, model: LanguageModel, columns: list[str]) -> DataF
                            F.lit(False).alias("accepted"))
     best = F.array_min("bits")
     odds = F.aggregate("bits", F.lit(0.0), lambda s, b: s + F.exp((best - b) * model.sharpness))
-    far = (best - model.usual) * F.sqrt(F.least("letters", F.lit(400)))
     some = F.col("letters") > 0
-    name = F.element_at(F.array(*map(F.lit, names)), F.array_position("bits", best).cast("int"))
+
+    def of_nearest(values: list) -> Column:
+        return F.element_at(F.array(*map(F.lit, values)), F.array_position("bits", best).cast("int"))
+
+    name = of_nearest(names)
+    far = (best - of_nearest(model.usual)) * F.sqrt(F.least("letters", F.lit(400)))
     return entropies(docs.sparkSession, docs, model, columns).select(
         *columns, F.when(some, name).otherwise(UNDECIDED).alias("lang_pred"),
-        F.when(some, 1 / odds).otherwise(0.0).alias("score"), (some & (far <= model.excess)).alias("accepted"))
+        F.when(some, 1 / odds).otherwise(0.0).alias("score"), (some & (far <= of_nearest(model.excess))).alias("accepted"))
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:

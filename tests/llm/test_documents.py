@@ -180,6 +180,18 @@ def test_languages_are_told_apart_on_texts_not_learnt_from(spark):
     assert not language_id.fit(train.limit(0)).models
 
 
+def test_each_language_has_its_own_limit():
+    import pandas as pd
+    usual, others = {"common": 2.0, "rare": 5.0}, {"common": 9.0, "rare": 9.0}
+    rng = np.random.default_rng(6)
+    rows = [(lang, 400, [(usual if lang == name else others)[name] + rng.normal(0, 0.05) for name in usual])
+            for lang, n in (("common", 5000), ("rare", 2)) for _ in range(n)]
+    model = language_id.LanguageModel({"common": [], "rare": [], "unseen": []})
+    checked = pd.DataFrame([(lang, letters, [*bits, 12.0]) for lang, letters, bits in rows], columns=["lang", "letters", "bits"])
+    language_id.calibrate(model, checked, 0.0005)
+    assert np.allclose(model.usual, [2, 5, 5], atol=0.1) and np.allclose(model.excess, 30)
+
+
 # made-up credentials for the test
 SECRET_TEXTS = [
     None, "", "no secret here", 'é token = "0123456789abcdef0123456789abcdef" end', "password=abc password=abcdef7 Secret : 'Zz9+/_.=-q'",
