@@ -51,7 +51,8 @@ def shard_links(vectors: DataFrame, graph: bytes, least: float) -> DataFrame:
 
     Every vector searches the shard's graph. What it finds is verified in double
     precision. A beam that holds nothing but near duplicates may not be wide
-    enough; such a vector is compared with the whole shard instead.
+    enough; such a vector is compared with the whole shard instead, as are all
+    if the shard's graph failed its audit.
     """
     shared = vectors.sparkSession.sparkContext.broadcast(graph)
 
@@ -60,8 +61,8 @@ def shard_links(vectors: DataFrame, graph: bytes, least: float) -> DataFrame:
         index = Graph(exact.astype(np.float32), layers, beam)
         for batch in batches:
             own, queries = batch["id"].to_numpy(), matrix(batch["vector"])
-            found, sims = search(index, queries.astype(np.float32), beam)
-            full = (sims >= least - ROUNDING).all(axis=1) & (beam < len(ids))
+            found, sims = search(index, queries.astype(np.float32), beam or 1)
+            full = np.ones(len(own), bool) if not beam else (sims >= least - ROUNDING).all(axis=1) & (beam < len(ids))
             q, place = np.nonzero((sims >= least - ROUNDING) & ~full[:, None])
             v = found[q, place]
             true = np.einsum("ij,ij->i", queries[q], exact[v]) >= least

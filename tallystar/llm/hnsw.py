@@ -18,7 +18,8 @@ class Graph:
     """``layers[i]`` lists the neighbours of the first ``len(layers[i])`` vectors, -1 where there are fewer.
 
     Layer 0 holds all vectors; each higher layer holds the first few of the one
-    below. ``beam`` is the width at which searches passed their audit.
+    below. ``beam`` is the width at which searches passed their audit, or 0 if
+    none did and queries must be compared with all vectors.
     """
     vectors: np.ndarray
     layers: list[np.ndarray]
@@ -161,16 +162,35 @@ def search(graph: Graph, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np
     return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
 
-def audit(graph: Graph, least: float, target: float, sample: int = 512) -> None:
+def audit(graph: Graph, least: float, target: float, sample: int = 512, enough: int = 500) -> None:
     """Widen ``graph.beam`` until searches find ``target`` of what a full comparison finds at ``least`` similarity.
 
-    The sample's members are in the graph themselves, so each has at least
-    itself to find. A beam as wide as the graph can miss only what can't be reached.
+    Vectors are compared with all others, about ``sample`` at a time, until they
+    have ``enough`` neighbours or none is left; a vector is no neighbour of its
+    own. Where a search would cost as much as a full comparison and still misses
+    too many, ``graph.beam`` becomes 0.
     """
-    queries = graph.vectors[::max(1, len(graph.vectors) // sample)]
-    true = np.minimum((queries @ graph.vectors.T >= least).sum(axis=1), graph.beam)
-    while True:
-        found = (search(graph, queries, graph.beam)[1] >= least).sum(axis=1)
-        if np.minimum(found, true).sum() >= target * true.sum() or graph.beam >= len(graph.vectors):
+    n = len(graph.vectors)
+    stride = max(1, n // sample)
+    probes, counts, total = [], [], 0
+    for first in range(stride):
+        own = np.arange(first, n, stride)
+        near = graph.vectors[own] @ graph.vectors.T >= least
+        near[np.arange(len(own)), own] = False
+        count = near.sum(axis=1)
+        probes.append(own[count > 0])
+        counts.append(count[count > 0])
+        total += np.minimum(count, graph.beam - 1).sum()
+        if total >= enough:
+            break
+    own, count = np.concatenate(probes), np.concatenate(counts)
+    while len(own):
+        ids, sims = search(graph, graph.vectors[own], graph.beam)
+        found = ((sims >= least) & (ids != own[:, None])).sum(axis=1)
+        true = np.minimum(count, graph.beam - 1)
+        if np.minimum(found, true).sum() >= target * true.sum():
+            return
+        if 2 * LINKS * graph.beam >= n:
+            graph.beam = 0
             return
         graph.beam *= 2

@@ -91,6 +91,29 @@ def test_graph_search_finds_near_neighbours():
     assert np.mean([len(set(f) & set(t)) / 5 for f, t in zip(found.tolist(), true.tolist())]) > 0.9
 
 
+def test_audit_looks_for_neighbours_other_than_the_vector_itself():
+    x = np.random.default_rng(8).normal(size=(3000, 16)).astype(np.float32)
+    x[1::600] = x[::600] + 0.01  # five pairs
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    graph = hnsw.build(x)
+    hnsw.audit(graph, 0.99, 0.99)
+    assert graph.beam >= hnsw.BUILD_BEAM
+    graph = hnsw.Graph(x, [np.full((len(x), 2 * hnsw.LINKS), -1)])  # without links nothing can be reached
+    hnsw.audit(graph, 0.99, 0.99)
+    assert graph.beam == 0
+
+
+def test_shard_that_fails_its_audit_is_compared_exactly(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "audit", lambda graph, least, recall: setattr(graph, "beam", 0))
+    x = np.random.default_rng(9).normal(size=(60, 8))
+    x[30:] = x[:30] + 0.001
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, vector array<double>")
+    unit = rows.select("id", F.transform("vector", lambda v: v / F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, y: s + y * y))).alias("vector"))
+    graph = bytes(embedding_dedup.shard_graphs(unit, 0.999, 0.99).first().graph)
+    links = {(r.a, r.b) for r in embedding_dedup.shard_links(unit, graph, 0.999).collect()}
+    assert {(i + 30, i) for i in range(30)} <= {(max(p), min(p)) for p in links}
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3), (300, 200), (200, 300)]
     found = dict(map(tuple, components.components(spark.createDataFrame(links, "a long, b long")).collect()))
