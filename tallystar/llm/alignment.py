@@ -12,7 +12,6 @@ import json
 import os
 from collections import defaultdict
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,8 @@ from tokenizers import Tokenizer
 from tallystar.llm.pair_hash import PairHash
 from tallystar.llm.storage import materialise
 from tallystar.llm.tokens import small_batches
-from tallystar.llm.words import BLANK, Ragged, bytes_of, cut_words, follows_visible, spans
+from tallystar.llm.words import Ragged, bytes_of, cut_words, follows_visible, spans
+from tallystar.llm.worker import keep
 
 BLOCK_BYTES = 8 << 20
 JOINED_WORDS = 1024
@@ -183,10 +183,9 @@ class Aligner:
         return Block(first, second, links, groups, rows, firsts, np.diff(lost[firsts]) == 0)
 
 
-@lru_cache(maxsize=1)
 def aligner(first_path: str, second_path: str) -> Aligner:
-    """The two vocabularies, read once a process."""
-    return Aligner(ByteLevelSide(first_path), PieceSide(second_path))
+    """The two vocabularies, which later tasks of the process find again."""
+    return keep(("aligner", first_path, second_path), lambda: Aligner(ByteLevelSide(first_path), PieceSide(second_path)))
 
 
 def sum_vectors(vectors: DataFrame, length: int) -> np.ndarray:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallystar.llm.tokens import small_batches
 from tallystar.llm.words import BLANK, LINE_BREAK, Ragged, bytes_of, cut_words, follows_visible
+from tallystar.llm.worker import keep
 
 #: How texts are split before merging: English contractions, then letters, digits or signs with one blank before them.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -122,10 +122,9 @@ class MergeReplay:
         return b"".join(self.tokens[ids])
 
 
-@lru_cache(maxsize=1)
 def merge_replay(ranks_path: str) -> MergeReplay:
-    """The vocabulary's merges, read once a process."""
-    return MergeReplay(read_ranks(ranks_path))
+    """The vocabulary's merges, which later tasks of the process find again."""
+    return keep(("merges", ranks_path), lambda: MergeReplay(read_ranks(ranks_path)))
 
 
 def encode_texts(docs: DataFrame, ranks_path: str, with_decoded: bool = False) -> DataFrame:

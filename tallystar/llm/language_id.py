@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from functools import lru_cache
+from uuid import uuid4
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.llm.tokens import small_batches
+from tallystar.llm.worker import keep
 
 ORDER = 5
 BLANK, EDGE = 32, 1
@@ -34,6 +36,14 @@ def letter_table() -> np.ndarray:
     return table
 
 
+def slices(texts: pa.Array, most: int = TEXT_BYTES) -> list[pa.Array]:
+    """``texts`` as they are, or a long one that stands alone in parts of ``most`` characters, to bound memory."""
+    if len(texts) != 1 or (pc.binary_length(texts)[0].as_py() or 0) <= most:
+        return [texts]
+    text = texts[0].as_py()
+    return [pa.array([text[i:i + most]]) for i in range(0, len(text), most)]
+
+
 def letters_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts as one row of letters and single blanks, and the position after each text's last one.
 
@@ -82,12 +92,14 @@ def probabilities(levels: list[Level], grams: list[np.ndarray], contexts: list[n
     return p
 
 
-def fit_levels(text: list[str], counts: np.ndarray) -> list[Level]:
+def fit_levels(text: list[str], counts: np.ndarray, max_grams: int | None = None) -> list[Level]:
     """A Kneser-Ney model from distinct n-grams of full length with their counts.
 
     The longest n-grams use their counts; a shorter one counts the distinct
     letters seen before it. Each level subtracts one discount, estimated from
     how many n-grams were seen once and twice, and hands it to the level below.
+    All n-grams take part in this; only then those of full length are cut down
+    to the ``max_grams`` most frequent, if it is given.
     """
     codes = np.array(text, f"<U{ORDER}").view(np.uint32).reshape(-1, ORDER)
 
@@ -117,6 +129,10 @@ def fit_levels(text: list[str], counts: np.ndarray) -> list[Level]:
         lower = probabilities(levels, [hashes(part[:, ORDER - k:]) for k in range(1, n)] or [gram],
                               [hashes(part[:, ORDER - k:-1]) for k in range(1, n)] or [gram])
         levels.append(Level(gram, (seen - discount) / total[group] + backoff[group] * lower, contexts, backoff))
+    if max_grams is not None:
+        top, seen = levels[-1], tables[0][2]
+        kept = np.sort(np.argsort(-seen, kind="stable")[:max_grams])
+        levels[-1] = Level(top.grams[kept], top.probability[kept], top.contexts, top.backoff)
     return levels
 
 
@@ -143,10 +159,10 @@ def excesses(bits: np.ndarray, letters: np.ndarray, usual: np.ndarray | float) -
 
 
 class Scorer:
-    """Cross-entropies of texts under every language; remembers up to ``kept`` scored n-grams."""
+    """Cross-entropies of texts under every language; remembers scored n-grams in up to ``kept_bytes``."""
 
-    def __init__(self, model: LanguageModel, kept: int = 1_000_000):
-        self.model, self.most = model, kept
+    def __init__(self, model: LanguageModel, kept_bytes: int = 24 << 20):
+        self.model, self.most = model, kept_bytes // (8 + 4 * max(len(model.models), 1))
         self._forget()
 
     def _forget(self) -> None:
@@ -174,6 +190,11 @@ class Scorer:
 
     def entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Bits per letter of each text under each language, and its number of letters and blanks between them."""
+        bits, n, real = (sum(part) for part in zip(*map(self._sums, slices(texts))))
+        return bits / np.maximum(n, 1)[:, None], np.where(real > 0, n, 0)
+
+    def _sums(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each text its bits under each language, its letters and blanks between them, and its letters."""
         letters, ends = letters_of(texts)
         bits = self._bits_of(letters)
         bits[letters == EDGE] = 0
@@ -181,7 +202,7 @@ class Scorer:
         n = ends - starts - (ORDER - 1)
         total = np.add.reduceat(bits, starts, axis=0, dtype=np.float64)
         real = np.add.reduceat(letters > BLANK, starts, dtype=np.int64)
-        return total / np.maximum(n, 1)[:, None], np.where(real > 0, n, 0)
+        return total, n, real
 
     def accepts(self, texts: pa.Array) -> np.ndarray:
         """Whether each text has letters and reads like one of the languages."""
@@ -197,8 +218,8 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
         for whole in batches:
             for lang in pc.unique(whole["lang"]):
                 own = whole.filter(pc.equal(whole["lang"], lang))
-                for batch in small_batches(own, "text", TEXT_BYTES):
-                    letters, _ = letters_of(batch["text"])
+                for texts in (part for batch in small_batches(own, "text", TEXT_BYTES) for part in slices(batch["text"])):
+                    letters, _ = letters_of(texts)
                     grams = rolling_hashes(letters)[-1]
                     grams, first, counts = np.unique(grams[letters != EDGE], return_index=True, return_counts=True)
                     last = np.flatnonzero(letters != EDGE)[first]
@@ -212,13 +233,13 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
             .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
 
 
-def fit(docs: DataFrame, max_grams: int = 400_000, max_rows: int = 1_000_000,
+def fit(docs: DataFrame, max_grams: int | None = None, max_rows: int = 1_000_000,
         calibration_rows: int = 10_000, false_rejects: float = 0.0005) -> LanguageModel:
     """Learn one model per value of ``lang`` from ``docs(text, lang)``; rows with a null in either are skipped.
 
     The classifier learns from at most about ``max_rows`` labelled texts, chosen
-    by a hash of the text, and keeps each language's ``max_grams`` most frequent
-    n-grams. One text in sixteen of each language is not learnt from but sets
+    by a hash of the text. ``max_grams`` bounds the longest n-grams that a
+    language's model keeps, after it has been estimated from all. One text in sixteen of each language is not learnt from but sets
     how sharply entropies turn into scores, and how far an entropy may exceed
     the usual one of its language: half as far again as all but
     ``false_rejects`` of these texts do. These are up to about
@@ -235,15 +256,13 @@ def fit(docs: DataFrame, max_grams: int = 400_000, max_rows: int = 1_000_000,
     held = F.element_at(F.create_map(*(F.lit(x) for pair in shares.items() for x in pair)), F.col("lang"))
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 32)) / (1 << 32)
     counts = count_ngrams(labelled.where((place >= held) & (place < held + max_rows / rows)))
-    top = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
-    kept = counts.withColumn("rank", F.row_number().over(top)).where(F.col("rank") <= max_grams)
 
     def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        levels = fit_levels(pdf["gram"].tolist(), pdf["n"].to_numpy())
+        levels = fit_levels(pdf["gram"].tolist(), pdf["n"].to_numpy(), max_grams)
         return pd.DataFrame([(pdf["lang"].iloc[0], i, level.grams.tobytes(), level.probability.tobytes(),
                               level.contexts.tobytes(), level.backoff.tobytes()) for i, level in enumerate(levels)])
 
-    fitted = kept.groupBy("lang").applyInPandas(
+    fitted = counts.groupBy("lang").applyInPandas(
         fit_group, "lang string, n int, grams binary, probability binary, contexts binary, backoff binary").collect()
     models: dict[str, list[Level]] = {}
     for r in sorted(fitted):
@@ -287,10 +306,10 @@ def calibrate(model: LanguageModel, checked: pd.DataFrame, false_rejects: float)
 
 def entropies(spark: SparkSession, docs: DataFrame, model: LanguageModel, columns: list[str]) -> DataFrame:
     """``columns`` of ``docs``, the number of letters of ``text``, and its ``bits`` per letter under each language."""
-    shared = spark.sparkContext.broadcast(model)
+    shared, key = spark.sparkContext.broadcast(model), uuid4().hex
 
     def run(batches):
-        scorer = Scorer(shared.value)
+        scorer = keep(key, lambda: Scorer(shared.value))
         for whole in batches:
             for batch in small_batches(whole, "text", TEXT_BYTES):
                 bits, letters = scorer.entropies(batch["text"])
@@ -340,10 +359,10 @@ def keep_identified(docs: DataFrame) -> DataFrame:
     model = fit(docs)
     if not model.models:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared, key = docs.sparkSession.sparkContext.broadcast(model), uuid4().hex
 
     def run(batches):
-        scorer = Scorer(shared.value)
+        scorer = keep(key, lambda: Scorer(shared.value))
         for whole in batches:
             for batch in small_batches(whole, "text", TEXT_BYTES):
                 yield batch.filter(pa.array(scorer.accepts(batch["text"])))

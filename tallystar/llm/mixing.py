@@ -47,7 +47,8 @@ def mix(docs: DataFrame, weights: DataFrame, share: float = 1.5, most_epochs: fl
     is missing then comes from documents in the order of a seeded hash of
     ``doc_id``; the last of them is taken in part, so each source meets its
     target to a few words. Rows that share a ``doc_id`` are taken alike. Texts
-    that are null or have no words have size 0 and nothing to take.
+    that are null or have no words have size 0 and nothing to take, and a source
+    of such texts alone has target 0.
     """
     place = F.pmod(F.xxhash64(F.lit(seed), F.col("row.doc_id")), F.lit(1 << PLACE_BITS))
     size = F.coalesce(F.regexp_count(F.col("row.text"), F.lit(WORDS)), F.lit(0)).cast("long")
@@ -59,7 +60,7 @@ def mix(docs: DataFrame, weights: DataFrame, share: float = 1.5, most_epochs: fl
     totals = materialise(totals.join(weights, totals.origin.eqNullSafe(weights.source)).select(
         "origin", "source_size", "weight"), "mix")
     total = share * (sizes.agg(F.sum("size")).first()[0] or 0)
-    rate = F.floor(F.col("target") / F.col("source_size"))
+    rate = F.floor(F.try_divide("target", "source_size"))
     targets = fill(totals, total, most_epochs).withColumn("epochs", F.coalesce(rate, F.lit(0))).withColumn(
         "rest", F.round(F.col("target") - F.col("epochs") * F.col("source_size")).cast("long"))
 

@@ -20,7 +20,7 @@ from tallystar.llm.storage import materialise
 from tallystar.llm.tokens import small_batches
 from tallystar.llm.words import Ragged, bytes_of, spans
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 LONGEST = 4
 FILTER_BITS = 27
 WORD, BLANK, PIECE_END = 0, 1, 2

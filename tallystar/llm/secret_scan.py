@@ -135,15 +135,14 @@ def scan(docs: DataFrame, most_owners: int = 3, most_repositories: int = 10) ->
 
 def masked_text(text: Column, spans: Column) -> Column:
     """``text`` with ``MASK`` in place of each of ``spans(start, end)``, which are in order and don't overlap."""
-    def part(chars: Column, start: Column, end: Column) -> Column:
-        return F.array_join(F.slice(chars, (start + 1).cast("int"), (end - start).cast("int")), "")
+    def part(start: Column, end: Column) -> Column:
+        return F.substring(text, (start + 1).cast("int"), (end - start).cast("int"))
 
     def end_before(i: Column) -> Column:
         return F.when(i > 0, F.get(spans, i - 1)["end"]).otherwise(F.lit(0).cast("long"))
 
-    return let(F.split(text, ""), lambda chars: F.concat(
-        F.array_join(F.transform(spans, lambda s, i: F.concat(part(chars, end_before(i), s["start"]), F.lit(MASK))), ""),
-        part(chars, end_before(F.size(spans)), F.size(chars))))
+    return F.concat(F.array_join(F.transform(spans, lambda s, i: F.concat(part(end_before(i), s["start"]), F.lit(MASK))), ""),
+                    part(end_before(F.size(spans)), F.length(text)))
 
 
 def mask_live_secrets(docs: DataFrame, most_owners: int = 3, most_repositories: int = 10) -> DataFrame:

@@ -46,7 +46,8 @@ def place(rows: DataFrame, key: str, shards: list[str], size: int = TABLE_SIZE)
         F.posexplode(F.split(F.lit(",".join(shards[i].replace(",", "\x00") for i in table)), ",")).alias("slot", "shard"))
     slots = slots.select("slot", F.replace("shard", F.lit("\x00"), F.lit(",")).alias("shard"))
     slot = F.pmod(F.xxhash64(F.col(key)), F.lit(size)).cast("int")
-    return rows.select(F.col(key), slot.alias("slot")).join(F.broadcast(slots), "slot").select(key, "slot", "shard")
+    return rows.select(F.col(key).alias("key"), slot.alias("slot")).join(F.broadcast(slots), "slot").select(
+        F.col("key").alias(key), "slot", "shard")
 
 
 def document_shards(spark: SparkSession, sf_dir: str, shards: int = 256) -> DataFrame:

@@ -19,13 +19,27 @@ HASH_SEED = 42
 PIVOTS = np.random.default_rng(7).integers(0, 1 << 64, 16, dtype=np.uint64)
 BLOCK_BITS = (11, 11, 11, 11, 10, 10)
 SMALL_BUCKET = 32
+HASHED_AT_ONCE = 1 << 18
+
+
+def long_fingerprint(words: list[bytes], shingle: int) -> np.uint64:
+    """The fingerprint of a text of many words, whose shingles are hashed part by part."""
+    total, ones = len(words) - shingle + 1, np.zeros(64, np.int64)
+    for start in range(0, total, HASHED_AT_ONCE):
+        part = words[start:start + HASHED_AT_ONCE + shingle - 1]
+        hashes = list(map(xxh64_intdigest, map(b" ".join, zip(*(part[i:] for i in range(shingle)))), repeat(HASH_SEED)))
+        ones += np.unpackbits(np.array(hashes, np.uint64).view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(
+            axis=0, dtype=np.int64)
+    return np.packbits(2 * ones > total, bitorder="little").view(np.uint64)[0]
 
 
 def fingerprints_of(texts: list[str | None], shingle: int) -> np.ndarray:
     """One fingerprint per text: each bit is the majority over the hashes of its word shingles."""
-    hashes, counts = [], []
-    for text in texts:
+    hashes, counts, long = [], [], {}
+    for i, text in enumerate(texts):
         words = (text or "").encode("utf-8", "replace").lower().split()
+        if len(words) > HASHED_AT_ONCE:
+            long[i], words = long_fingerprint(words, shingle), []
         parts = zip(*(words[i:] for i in range(shingle))) if len(words) > shingle else [words] if words else []
         before = len(hashes)
         hashes.extend(map(xxh64_intdigest, map(b" ".join, parts), repeat(HASH_SEED)))
@@ -37,6 +51,7 @@ def fingerprints_of(texts: list[str | None], shingle: int) -> np.ndarray:
         bits = np.unpackbits(np.array(hashes, np.uint64).view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
         ones = np.add.reduceat(bits, (np.cumsum(n) - n)[some], axis=0, dtype=np.int64)
         out[some] = np.packbits(2 * ones > n[some, None], axis=1, bitorder="little").view(np.uint64).ravel()
+    out[list(long)] = list(long.values())
     return out
 
 
@@ -132,14 +147,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, most_bits: int = 3) -> Da
     ``most_bits`` bits (0 to 5); ``component_id`` is the smallest ``doc_id``
     that links lead to. Texts without words, null ones included, have
     fingerprint zero and are linked like any other. Rows without a ``doc_id``
-    join no group unless another document has their very fingerprint; repeated
-    rows each come back. Only the columns ``doc_id`` and ``text`` are read.
+    link others but name no group; one without any ``doc_id`` has a null
+    ``component_id``. Repeated rows each come back. Only the columns ``doc_id`` and ``text`` are read.
     """
     prints = materialise(fingerprints(docs, shingle), "fingerprints")
-    reps = materialise(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "fingerprints")
-    found = components(fingerprint_links(reps.where("node is not null"), most_bits))
-    groups = reps.join(found, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id"))
+    reps = materialise(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "fingerprints")
+    found = components(fingerprint_links(reps.select("fingerprint", F.col("fingerprint").alias("node")), most_bits))
+    linked = materialise(reps.join(found, F.col("fingerprint") == F.col("node")).select("fingerprint", "first", "component"), "groups")
+    named = linked.groupBy("component").agg(F.min("first").alias("component_id"))
+    alone = reps.join(linked, "fingerprint", "left_anti").withColumnRenamed("first", "component_id")
+    groups = linked.join(named, "component").select("fingerprint", "component_id").union(alone)
     return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import bisect
 import uuid
+from itertools import accumulate
 
 import pandas as pd
 import pyarrow as pa
@@ -27,10 +28,14 @@ def materialise(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def qualified(spark: SparkSession, folder: str) -> str:
+    """``folder`` with its file system's scheme, as Spark reads it: a plain path lies on the cluster's default one."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system and the plain path of a folder given as a path or URI."""
-    if "://" not in uri and not uri.startswith("file:"):
-        return fs.LocalFileSystem(), uri
+    """The file system and the plain path of a folder given as a URI."""
     return fs.FileSystem.from_uri(uri)
 
 
@@ -59,11 +64,11 @@ def commit_files(spark: SparkSession, folder: str, manifest: DataFrame) -> DataF
     return spark.read.parquet(path)
 
 
-def range_bounds(df: DataFrame, key: str, weight, shard_weight: int, per_shard: int = 50) -> list[int]:
+def range_bounds(df: DataFrame, key: str, weight, shard_weight: int, per_shard: int = 200) -> list[int]:
     """Upper-exclusive bounds that cut ``key`` into ranges of about ``shard_weight`` each.
 
-    The bounds come from the keys whose hash is lowest, about ``per_shard`` for
-    each range, so the same rows always give the same ranges, whatever the
+    The bounds cut the weights of a sample into equal sums. It holds the keys
+    whose hash is lowest, about ``per_shard`` for each range, so the same rows always give the same ranges, whatever the
     partitioning. Only that sample reaches the driver.
     """
     n, total = df.agg(F.count(key), F.sum(weight)).first()
@@ -72,9 +77,10 @@ def range_bounds(df: DataFrame, key: str, weight, shard_weight: int, per_shard:
         return []
     share = min(1.0, shards * per_shard / n)
     position = F.pmod(F.xxhash64(F.lit("range bounds"), key), F.lit(1 << 40))
-    keys = sorted(r[0] for r in df.where(F.col(key).isNotNull() & (position < int(share * (1 << 40))))
-                  .select(key).collect())
-    return sorted({keys[len(keys) * i // shards] for i in range(1, shards)}) if keys else []
+    sample = sorted(map(tuple, df.where(F.col(key).isNotNull() & (position < int(share * (1 << 40)))).select(
+        key, F.coalesce(weight, F.lit(0))).collect()))
+    reached = list(accumulate(w for _, w in sample))
+    return sorted({sample[bisect.bisect_left(reached, reached[-1] * i // shards)][0] for i in range(1, shards)}) if sample else []
 
 
 def split_by_range(df: DataFrame, key: str, bounds: list[int]) -> DataFrame:

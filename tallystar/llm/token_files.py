@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tallystar.llm.storage import commit_files, open_folder, range_bounds, split_by_range, temporary_name
+from tallystar.llm.storage import commit_files, open_folder, qualified, range_bounds, split_by_range, temporary_name
 from tallystar.llm.tokens import encoder, small_batches
 from tallystar.session import run_dir
 
@@ -111,6 +111,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
             "name": f"tokens-{shard:06d}.zst", "temporary": temporary, "shard": shard,
             "documents": len(writer.doc_ids), "tokens": tokens, "bytes": size}])
 
+    folder = qualified(docs.sparkSession, folder)
     docs = docs.select("doc_id", "text")
     bounds = range_bounds(docs, "doc_id", F.octet_length("text"), shard_bytes)
     rows = split_by_range(docs, "doc_id", bounds).sortWithinPartitions("doc_id", "text")
@@ -144,6 +145,7 @@ def read_token_files(manifest: DataFrame, folder: str, wanted: Collection[int] |
             [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.binary()))],
             ["doc_id", "start", "ids"])
 
+    folder = qualified(manifest.sparkSession, folder)
     return (manifest.select("name", "first_token", "shard").repartitionById(max(manifest.count(), 1), F.col("shard").cast("int"))
             .mapInArrow(read, "doc_id long, start long, ids binary"))
 

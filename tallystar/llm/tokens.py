@@ -10,27 +10,32 @@ whole.
 from __future__ import annotations
 
 import json
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from tallystar.llm.worker import keep
+
 CUT = "\x01"
 SPACE_RUN = r"[\s\p{Z}\x{85}\x{1c}-\x{1f}\x{0b}]{2}|\x01"
 BATCH_BYTES = 4 << 20
 JOINED_WORDS = 512
+WORD_OVERHEAD = 200
 
 
 class TextEncoder:
-    """Encodes Arrow string arrays with one tokenizer file; keeps the ids of up to ``cached_words`` words."""
+    """Encodes Arrow string arrays with one tokenizer file; keeps the ids of words that take up to ``cached_bytes``.
+
+    A word counts as its letters and ``WORD_OVERHEAD`` bytes for its entry and ids.
+    """
 
-    def __init__(self, tokenizer_path: str, end_id: int, cached_words: int = 1_000_000):
+    def __init__(self, tokenizer_path: str, end_id: int, cached_bytes: int = 200 << 20):
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.tokenizer.encode_special_tokens = True
         self.end_id = end_id
-        self.cached_words = cached_words
+        self.cached_bytes = cached_bytes
         with open(tokenizer_path, encoding="utf-8") as f:
             self.keeps_spaces = not (json.load(f).get("normalizer") or {}).get("normalizers")
         self.mark = "\n" if self.keeps_spaces else f" {CUT} "
@@ -41,7 +46,7 @@ class TextEncoder:
         self.known: dict[str, int] = {}
         self.ids = np.empty(1 << 16, np.uint32)
         self.starts, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.used = 0
+        self.used = self.bytes = 0
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -69,9 +74,11 @@ class TextEncoder:
     def _learn(self, words: list[str]) -> np.ndarray:
         """Positions of ``words`` in the store, after encoding the new ones."""
         new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > self.cached_words and self.known:
+        size = sum(map(len, new)) + WORD_OVERHEAD * len(new)
+        if self.bytes + size > self.cached_bytes and self.known:
             self._reset()
-            new = words
+            new, size = words, sum(map(len, words)) + WORD_OVERHEAD * len(words)
+        self.bytes += size
         encoded, lengths = self._encode_words(new)
         total = len(encoded)
         if self.used + total > len(self.ids):
@@ -114,10 +121,9 @@ class TextEncoder:
         return [np.append(ids, np.uint32(self.end_id)) for ids in out]
 
 
-@lru_cache(maxsize=2)
 def encoder(tokenizer_path: str, end_id: int) -> TextEncoder:
     """The encoder of this process, so that later tasks find the words that earlier ones have learnt."""
-    return TextEncoder(tokenizer_path, end_id)
+    return keep(("encoder", tokenizer_path, end_id), lambda: TextEncoder(tokenizer_path, end_id))
 
 
 def small_batches(batch: pa.RecordBatch, column: str, most_bytes: int = BATCH_BYTES):

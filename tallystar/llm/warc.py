@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.llm.storage import commit_files, open_folder, range_bounds, split_by_range, temporary_name
+from tallystar.llm.storage import commit_files, open_folder, qualified, range_bounds, split_by_range, temporary_name
 from tallystar.session import run_dir
 
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -81,13 +81,13 @@ def repeated_payloads(pages: DataFrame, least_bytes: int) -> DataFrame:
 
 
 def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", least_bytes: int = 0,
-                   shard_bytes: int = 64 << 20, file_bytes: int = 1 << 30) -> DataFrame:
+                   shard_bytes: int = 64 << 20, file_bytes: int = 8 << 20) -> DataFrame:
     """Write one record per row of ``pages(page_id, url, html)`` into WARC files; return their manifest.
 
     Records are sorted by ``page_id`` within and across files. A shard covers
     about ``shard_bytes`` of payload and is cut into a new file whenever
     ``file_bytes`` of compressed records are reached, so the same pages always
-    give the same files. Of pages with equal payloads of at least
+    give the same files; raise both for large crawls. Of pages with equal payloads of at least
     ``least_bytes``, the one with the largest id is stored as a response and
     the others as revisits that refer to it. A null payload is empty; a null
     url leaves out its header; rows without an id come first and are referred
@@ -133,6 +133,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
                 ("name", pa.string()), ("temporary", pa.string()), ("shard", pa.int32()), ("records", pa.int64()),
                 ("first_id", pa.int64()), ("last_id", pa.int64()), ("bytes", pa.int64())]))
 
+    folder = qualified(pages.sparkSession, folder)
     pages = pages.select("page_id", "url", "html")
     bounds = range_bounds(pages, "page_id", F.octet_length("html"), shard_bytes)
     rows = pages.unionByName(repeated_payloads(pages, least_bytes), allowMissingColumns=True)
@@ -160,6 +161,7 @@ def read_archives(manifest: DataFrame, folder: str, with_payload: bool = True) -
                             rows = []
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
+    folder = qualified(manifest.sparkSession, folder)
     return manifest.select("name").repartition(max(manifest.count(), 1)).mapInArrow(
         read, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
         + (", payload binary" if with_payload else ""))

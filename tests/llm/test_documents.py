@@ -40,7 +40,7 @@ ODD_TEXTS = [None, "", " ", "a", "one two  three\n\nfour", "x\x01y z", "tab\ther
 def test_encoding_by_word_equals_encoding_whole_texts(name):
     import pyarrow as pa
     path, plain = tokenizer(name)
-    found = tokens.TextEncoder(path, 2, cached_words=5).encode(pa.array(ODD_TEXTS, pa.string()))
+    found = tokens.TextEncoder(path, 2, cached_bytes=1200).encode(pa.array(ODD_TEXTS, pa.string()))
     assert [ids.tolist() for ids in found] == [plain(t) for t in ODD_TEXTS]
 
 
