@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -21,6 +21,7 @@ from tallystar.llm.tokens import small_batches
 from tallystar.llm.words import Ragged, bytes_of, spans
 
 BLOCK_BYTES = 4 << 20
+ROWS_AT_ONCE = 1 << 16
 LONGEST = 4
 FILTER_BITS = 27
 WORD, BLANK, PIECE_END = 0, 1, 2
@@ -62,7 +63,9 @@ def each_block(docs: DataFrame, work, schema: str) -> DataFrame:
                 for batch in small_batches(own, "text", BLOCK_BYTES):
                     for columns in work(lang.as_py(), *coded_words(batch["text"])):
                         n = len(columns["n"])
-                        yield pa.RecordBatch.from_pydict({"lang": pa.repeat(lang.as_py(), n), **columns})
+                        rows = pa.RecordBatch.from_pydict({"lang": pa.repeat(lang.as_py(), n), **columns})
+                        for start in range(0, n, ROWS_AT_ONCE):
+                            yield rows.slice(start, ROWS_AT_ONCE)
 
     return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(run, f"lang string, {schema}")
 
@@ -119,8 +122,8 @@ def frequent_suffixes(docs: DataFrame, bits: np.ndarray) -> DataFrame:
     return each_block(docs, suffixes, "suffix string, n long").groupBy("lang", "suffix").agg(F.sum("n").alias("n"))
 
 
-def start_of(phrase: str, words) -> F.Column:
-    return F.substring_index(phrase, " ", words)
+def start_of(phrase: str, words: Column) -> Column:
+    return F.call_function("substring_index", F.col(phrase), F.lit(" "), words)
 
 
 def subtree(group: pa.Table, least: int) -> pa.Table:
@@ -164,21 +167,20 @@ def count_phrases(suffixes: DataFrame, least: int, budget: int) -> DataFrame:
     starts that were extended are counted here, as their leaves lie in many
     groups; there are at most eight for every ``budget`` suffixes.
     """
-    rows, depth, above, rest = suffixes.count(), F.lit(1), [], suffixes
+    rows, above = suffixes.count(), []
+    dealt = suffixes.withColumn("depth", F.lit(1))
     for words in range(1, LONGEST):
-        extended = materialise(rest.groupBy("lang", start_of("suffix", words).alias("start")).agg(
-            F.count("*").alias("size"), F.sum("n").alias("n")).where(F.col("size") > budget // 8), "phrase-starts")
+        dealt = dealt.withColumn("start", F.when(F.col("depth") == words, start_of("suffix", F.lit(words))))
+        extended = materialise(dealt.groupBy("lang", "start").agg(F.count("*").alias("size"), F.sum("n").alias("n")).where(
+            F.col("size") > budget // 8), "phrase-starts").where("start is not null")
         if extended.isEmpty():
             break
         above.append(extended.select("lang", F.col("start").alias("phrase"), F.lit(words).cast("long").alias("words"), "n"))
-        mark = extended.select("lang", F.col("start").alias(f"start{words}"))
-        same = ["lang", f"start{words}"]
-        suffixes = suffixes.withColumn(f"start{words}", start_of("suffix", words)).join(
-            F.broadcast(mark.withColumn(f"longer{words}", F.lit(1))), same, "left")
-        depth = depth + F.coalesce(f"longer{words}", F.lit(0))
-        rest = rest.withColumn(f"start{words}", start_of("suffix", words)).join(F.broadcast(mark), same, "left_semi")
-    dealt = suffixes.select("lang", "suffix", "n", depth.alias("depth")).withColumn(
-        "place", F.pmod(F.xxhash64("lang", F.expr("substring_index(suffix, ' ', depth)")), F.lit(2 * rows // budget + 1)))
+        longer = extended.select("lang", "start", F.lit(1).alias("longer"))
+        dealt = dealt.join(F.broadcast(longer), ["lang", "start"], "left").select(
+            "lang", "suffix", "n", (F.col("depth") + F.coalesce("longer", F.lit(0))).alias("depth"))
+    dealt = dealt.select("lang", "suffix", "n", "depth", F.pmod(F.xxhash64("lang", start_of("suffix", F.col("depth"))), F.lit(
+        2 * rows // budget + 1)).alias("place"))
     found = dealt.groupBy("place").applyInArrow(lambda group: subtree(group.drop("place"), least),
                                                 "lang string, phrase string, words long, n long")
     for extended in above[1:]:
@@ -186,7 +188,7 @@ def count_phrases(suffixes: DataFrame, least: int, budget: int) -> DataFrame:
     return found
 
 
-def collocations(docs: DataFrame, least: int = 30, contained: int = 80, most: int = 2000, budget: int = 400_000) -> DataFrame:
+def collocations(docs: DataFrame, least: int = 30, contained: int = 80, most: int = 2000, budget: int = 200_000) -> DataFrame:
     """The ``most`` best phrases of two to four words for each language of ``docs(lang, text)``.
 
     Texts are lower-cased (A to Z), cut into pieces at punctuation and line
