@@ -53,6 +53,29 @@ def with_row_number(df: DataFrame, order: list[Column | str], name: str = "row_n
     return numbered.drop("_tag", "_part", "_offset")
 
 
+def with_running_total(df: DataFrame, order: list[Column | str], value: str, total: str,
+                       row_number: str) -> tuple[DataFrame, int]:
+    """Add the running sum of an integer ``value`` along a total ``order``, and each row's number from 1.
+
+    Also returns the sum of all rows. Sums run within range partitions; what
+    the partitions before hold is added from a table with a row for each.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    cols = _order_cols(order)
+    tagged = (df.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *cols).sortWithinPartitions(*cols)
+              .withColumn("_tag", F.monotonically_increasing_id()).withColumn("_part", F.shiftright("_tag", _LOCAL_BITS))
+              .checkpoint(eager=True))
+    sizes = tagged.groupBy("_part").agg(F.count("*").alias("_rows"), F.sum(value).alias("_sum"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in ("_rows", "_sum")])
+    within = Window.partitionBy("_part").orderBy("_tag").rowsBetween(Window.unboundedPreceding, 0)
+    out = tagged.join(F.broadcast(offsets), "_part").select(
+        *df.columns, (F.col("_sum") + F.sum(value).over(within)).alias(total),
+        (F.col("_rows") + F.col("_tag").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)) + 1).alias(row_number))
+    return out, sizes.agg(F.sum("_sum")).first()[0] or 0
+
+
 def _value_order(value: str, descending: bool) -> Column:
     c = F.col(value)
     return c.desc_nulls_last() if descending else c.asc_nulls_last()

@@ -235,8 +235,8 @@ def rep_market_top5(spark: SparkSession, source_dir: str, year: int = 2016, n: i
 def kpi_scores(fin: Finance, year: int, match_year: bool = False) -> DataFrame:
     """Per rep name: round(Σ 100 × one year's sales / kpi, 2) over the name's KPI rows.
 
-    The terms of one name are added in ascending order, so the double sum does
-    not depend on how rows were partitioned. ``match_year`` keeps only KPI rows
+    The terms are decimals, whose sum is exact: it doesn't depend on how rows
+    were partitioned, and names are summed in part before the shuffle. ``match_year`` keeps only KPI rows
     of the same year.
     """
     totals = (rep_year_lines(fin, year).groupBy("sales_person_id")
@@ -248,10 +248,8 @@ def kpi_scores(fin: Finance, year: int, match_year: bool = False) -> DataFrame:
         kpi = kpi.filter(F.col("sales_year") == year)
     joined = totals.join(kpi.select("sales_rep_name", "kpi"), "sales_rep_name")
     term = F.when((F.col("kpi").isNotNull()) & (F.col("kpi") != 0),
-                  exact_ratio("total_cents", cents("kpi"), 100.0))
-    summed = joined.groupBy("sales_rep_name").agg(F.array_sort(F.collect_list(term)).alias("terms"))
-    score = F.when(F.size("terms") > 0, F.aggregate("terms", F.lit(0.0), lambda acc, x: acc + x))
-    return summed.select("sales_rep_name", round_half_away(score, 2).alias("kpi_score"))
+                  F.col("total_cents").cast("decimal(18,0)") * 100 / cents("kpi").cast("decimal(15,0)"))
+    return joined.groupBy("sales_rep_name").agg(F.round(F.sum(term), 2).cast("double").alias("kpi_score"))
 
 
 def rep_kpi_rank(spark: SparkSession, source_dir: str, year: int = 2016, match_year: bool = False) -> DataFrame:

@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallystar.operators.mutate import STATUS_COL, UpsertResult, update_where, upsert
 from tallystar.plans import warehouse as wh
@@ -241,27 +242,29 @@ def carry_renames(products: VersionedTable, dimension: VersionedTable, old: str,
 # --------------------------------------------------------------------------- order lines
 
 
-def append_missing(table: VersionedTable, rows: DataFrame, key: str) -> None:
-    """Append the ``rows`` whose ``key`` the table lacks, each key once; a second run appends nothing.
+def append_missing(path: str, rows: DataFrame, key: str, schema: str | StructType) -> DataFrame:
+    """Append the ``rows`` whose ``key`` the Parquet table at ``path`` lacks, each key once; return the whole table.
 
-    Values go to the columns of the same name; columns that ``rows`` lacks are NULL.
+    The files that the table has stay as they are. A second run appends
+    nothing, and a retry only what a stopped run has left out. Values go to the columns of the same name; columns that ``rows`` lacks are NULL.
     """
-    stored = table.read()
+    stored = rows.sparkSession.read.schema(schema).parquet(path)
     named = rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
                           for f in stored.schema])
     held = stored.select(F.col(key).alias("_held"))
     new = (named.join(held, F.col(key).eqNullSafe(F.col("_held")), "left_anti")
            .dropDuplicates([key]).checkpoint(eager=True))
     if not new.isEmpty():
-        table.append(new)
+        new.write.mode("append").parquet(path)
+    return rows.sparkSession.read.schema(schema).parquet(path)
 
 
 def append_reloaded_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the order lines, then append those that only a second delivery has."""
-    table = VersionedTable(spark, f"{run_dir(spark, 'reloaded-lines')}/sales_order_line")
-    table.overwrite(read_table(spark, source_dir, "sales_order_line"))
-    append_missing(table, read_table(spark, source_dir, "sales_order_line_reload"), "sales_order_line_id")
-    return table.read()
+    path = f"{run_dir(spark, 'reloaded-lines')}/sales_order_line"
+    lines = read_table(spark, source_dir, "sales_order_line")
+    lines.write.parquet(path)
+    return append_missing(path, read_table(spark, source_dir, "sales_order_line_reload"), "sales_order_line_id", lines.schema)
 
 
 def split_lines(fin: Finance, accepted: VersionedTable, rejected: VersionedTable) -> DataFrame:

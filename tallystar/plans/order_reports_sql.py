@@ -52,7 +52,7 @@ FROM ({_SALES}) GROUP BY country_name
 """
 
 RANDOM_SAMPLE_N = """
-SELECT sales_order_id, sales_order_number, sales_order_date, sales_person_id, sales_region_id
+SELECT sales_order_id, sales_order_number, sales_order_date, sales_month, sales_person_id, sales_region_id
 FROM sales_order
 ORDER BY md5('42:' || CAST(sales_order_id AS VARCHAR)), sales_order_id
 LIMIT 100
@@ -90,7 +90,7 @@ SELECT 'both' AS set_name, * FROM (SELECT * FROM a INTERSECT SELECT * FROM b)
 """
 
 ORDERS_IN_YEAR = """
-SELECT sales_order_id, sales_order_number, sales_order_date, sales_person_id, sales_region_id
+SELECT sales_order_id, sales_order_number, sales_order_date, sales_month, sales_person_id, sales_region_id
 FROM sales_order WHERE year(sales_order_date) = 2016
 """
 

@@ -66,7 +66,7 @@ def formatted_order_list(r: Retail, n: int = 10, year: int | None = None) -> Dat
     """The first ``n`` fact lines by order date, with customer, product, country and date text."""
     lines = r.fact_internet_sales if year is None else r.fact_internet_sales.filter(_year_range(year))
     joined = (lines.join(r.dim_product.select("product_key", "english_description"), "product_key")
-              .join(F.broadcast(r.dim_sales_territory.select("sales_territory_key", "sales_territory_country")),
+              .join(r.dim_sales_territory.select("sales_territory_key", "sales_territory_country"),
                     "sales_territory_key")
               .join(r.dim_customer.select("customer_key", "first_name", "last_name"), "customer_key"))
     ordered = joined.orderBy("order_date", "sales_order_number", "product_key", "sales_amount", "ship_date_key",
@@ -113,7 +113,7 @@ def _reason_lines(r: Retail, by_year: bool, year: int | None = None) -> DataFram
     keys = ["sales_order_number"] + (["calendar_year"] if by_year else [])
     per_order = (lines.withColumn("calendar_year", F.year("order_date")).groupBy(*keys)
                  .agg(F.count(F.lit(1)).alias("_lines")))
-    bridge = r.fact_internet_sales_reason.join(F.broadcast(r.dim_sales_reason), "sales_reason_key")
+    bridge = r.fact_internet_sales_reason.join(r.dim_sales_reason, "sales_reason_key")
     out_keys = (["calendar_year"] if by_year else []) + [F.col("sales_reason_name").alias("reason_name")]
     return (per_order.join(bridge, "sales_order_number").groupBy(*out_keys)
             .agg(F.sum("_lines").cast("bigint").alias("line_count")))
@@ -145,7 +145,7 @@ def top_reason_per_year(r: Retail, match_year: bool = False) -> DataFrame:
 
 def promotion_yearly_sales(r: Retail) -> DataFrame:
     """Lines and sales amount per order year and promotion."""
-    joined = r.fact_internet_sales.join(F.broadcast(r.dim_promotion), "promotion_key")
+    joined = r.fact_internet_sales.join(r.dim_promotion, "promotion_key")
     return joined.groupBy(F.year("order_date").alias("calendar_year"),
                           F.col("english_promotion_name").alias("promotion_name")).agg(
         F.count(F.lit(1)).alias("line_count"), from_cents(F.sum(cents("sales_amount"))).alias("sales_amount"))

@@ -14,7 +14,6 @@ Layout::
     <path>/_versions/<n>.begun    the number is taken
     <path>/_versions/<n>.full     every partition was written
     <path>/_versions/<n>.part     only the partitions present under version n
-    <path>/_versions/<n>.more     rows added to those of the versions before n
 """
 
 from __future__ import annotations
@@ -43,6 +42,13 @@ def _list_names(spark: SparkSession, path: str, pattern: str = "*") -> list[str]
     return [] if found is None else [s.getPath().getName() for s in found]
 
 
+def written_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders under ``path`` whose write has finished."""
+    fs, hpath = _fs(spark, path)
+    found = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath, "*/_SUCCESS"))
+    return [] if found is None else [s.getPath().getParent().getName() for s in found]
+
+
 def range_partition(c: Column | str, bounds: list[int]) -> Column:
     """Partition number ``1 + #(bounds <= c)``: a value equal to a bound goes right."""
     col = F.col(c) if isinstance(c, str) else c
@@ -63,7 +69,7 @@ class VersionedTable:
         out = []
         for name in _list_names(self.spark, f"{self.path}/_versions"):
             number, _, kind = name.partition(".")
-            if number.isdigit() and kind in ("full", "part", "more"):
+            if number.isdigit() and kind in ("full", "part"):
                 out.append((int(number), kind))
         return sorted(out)
 
@@ -89,7 +95,7 @@ class VersionedTable:
         committed = {n for n, _ in markers if n >= full}
         data = f"{self.path}/data"
         if not self.partition_col:
-            return [f"{data}/{VERSION_COL}={n}" for n in sorted(committed)]
+            return [f"{data}/{VERSION_COL}={max(committed)}"]
         paths = []
         for part in _list_names(self.spark, data, f"{self.partition_col}=*"):
             versions = [int(v.split("=", 1)[1]) for v in _list_names(self.spark, f"{data}/{part}", "version=*")]
@@ -125,12 +131,6 @@ class VersionedTable:
         """Publish ``df`` as the whole table; returns the new version number."""
         return self._write(df, "full")
 
-    def append(self, df: DataFrame) -> int:
-        """Add the rows of ``df`` to an unpartitioned table; the files it has stay as they are."""
-        if self.partition_col:
-            raise ValueError("a partitioned table takes whole partitions only")
-        return self._write(df, "more" if self.exists() else "full")
-
     def replace_partitions(self, df: DataFrame) -> int:
         """Publish the complete new content of the partitions present in ``df``.
 

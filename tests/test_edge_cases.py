@@ -220,14 +220,12 @@ def test_week_number_and_year_difference(spark):
 
 
 def test_append_adds_missing_keys_once_and_keeps_stored_rows(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "lines"))
-    table.overwrite(spark.createDataFrame([(1, 10, "a"), (1, 10, "a"), (2, 20, None)], "id long, units int, note string"))
+    stored, path = spark.createDataFrame([(1, 10, "a"), (1, 10, "a"), (2, 20, None)], "id long, units int, note string"), str(tmp_path / "lines")
+    stored.write.parquet(path)
     more = spark.createDataFrame([(99, 2), (30, 3), (30, 3), (40, 4)], "units int, id long")
     for _ in range(2):
-        append_missing(table, more, "id")
-        assert sorted(map(tuple, table.read().fillna("").collect())) == [
+        assert sorted(map(tuple, append_missing(path, more, "id", stored.schema).fillna("").collect())) == [
             (1, 10, "a"), (1, 10, "a"), (2, 20, ""), (3, 30, ""), (4, 40, "")]
-    assert table.latest_version() == 2
 
 
 def test_renames_reach_all_rows_of_a_product(spark, tmp_path):
