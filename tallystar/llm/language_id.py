@@ -19,7 +19,7 @@ from tallystar.llm.worker import keep
 ORDER = 5
 BLANK, EDGE = 32, 1
 FACTORS = np.random.default_rng(11).integers(1 << 40, 1 << 63, ORDER, dtype=np.uint64) | np.uint64(1)
-TEXT_BYTES = 2 << 20
+TEXT_BYTES = 512 << 10
 UNDECIDED = "und"
 FEW_TEXTS = 20
 
@@ -173,7 +173,7 @@ class Scorer:
         """Bits of each letter after those before it, one column per language."""
         grams = rolling_hashes(letters)
         wanted, first, back = np.unique(grams[-1], return_index=True, return_inverse=True)
-        new = np.flatnonzero(~np.isin(wanted, self.seen, assume_unique=True))
+        new = np.flatnonzero(self.seen[np.minimum(np.searchsorted(self.seen, wanted), len(self.seen) - 1)] != wanted)
         if len(self.seen) + len(new) > self.most:
             self._forget()
             new = np.arange(len(wanted))
