@@ -28,8 +28,9 @@ from tallystar.llm.tokens import small_batches
 from tallystar.llm.words import Ragged, bytes_of, cut_words, follows_visible, spans
 from tallystar.llm.worker import keep
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 JOINED_WORDS = 1024
+PARTS_AT_ONCE = 16
 LEAD = "a"
 SEGMENT, FAN_IN = 1 << 16, 16
 
@@ -122,12 +123,14 @@ class Aligner:
 
     def _encode(self, words: Ragged, parts: list[np.ndarray]) -> tuple[list, list[np.ndarray]]:
         """``(part, first side's ids, second side's ids)`` of parts whose tokens give their bytes back, and the other parts."""
-        texts = [words.take(part).values.tobytes() for part in parts]
-        decoded = [text.decode() for text in texts]
         done, failed = [], []
-        for part, text, a, b in zip(parts, texts, self.first.encode(decoded), self.second.encode(decoded)):
-            same = all(b"".join(side.tokens[ids]) == text for side, ids in ((self.first, a), (self.second, b)))
-            done.append((part, a, b)) if same else failed.append(part)
+        for start in range(0, len(parts), PARTS_AT_ONCE):
+            some = parts[start:start + PARTS_AT_ONCE]
+            texts = [words.take(part).values.tobytes() for part in some]
+            decoded = [text.decode() for text in texts]
+            for part, text, a, b in zip(some, texts, self.first.encode(decoded), self.second.encode(decoded)):
+                same = all(b"".join(side.tokens[ids]) == text for side, ids in ((self.first, a), (self.second, b)))
+                done.append((part, a, b)) if same else failed.append(part)
         return done, failed
 
     def align(self, texts: pa.Array) -> Block:
