@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -46,10 +46,13 @@ def coded_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return back, np.r_[~ends_piece, False], coded.dictionary.take(pa.array(words))
 
 
-def pair_keys(lang: str, codes: np.ndarray, follows: np.ndarray, words: pa.Array) -> np.ndarray:
-    """A 64-bit key for each word and its follower in the piece, alike in every task."""
+def word_hashes(lang: str, words: pa.Array) -> np.ndarray:
     seed = xxh64_intdigest(lang)
-    hashes = np.fromiter((xxh64_intdigest(w, seed) for w in words.to_pylist()), np.uint64, len(words))[codes]
+    return np.fromiter((xxh64_intdigest(w, seed) for w in words.to_pylist()), np.uint64, len(words))
+
+
+def pair_keys(hashes: np.ndarray, follows: np.ndarray) -> np.ndarray:
+    """A 64-bit key for each word and its follower in the piece, alike in every task; ``hashes`` has one for each word."""
     at = np.flatnonzero(follows)
     return mix(hashes[at], 0) + hashes[at + 1]
 
@@ -79,7 +82,7 @@ def count_words(docs: DataFrame, least: int) -> DataFrame:
     def count(lang, codes, follows, words):
         yield {"word": words.cast(pa.string()), "pair": pa.nulls(len(words), pa.int64()),
                "n": np.bincount(codes, minlength=len(words))}
-        pairs, n = np.unique(pair_keys(lang, codes, follows, words), return_counts=True)
+        pairs, n = np.unique(pair_keys(word_hashes(lang, words)[codes], follows), return_counts=True)
         pairs, n = np.append(pairs, np.uint64(0)).view(np.int64), np.append(n, len(codes))
         yield {"word": pa.nulls(len(pairs), pa.string()), "pair": pa.array(pairs, mask=np.arange(len(pairs)) == len(pairs) - 1),
                "n": n}
@@ -99,15 +102,39 @@ def pair_filter(pairs: DataFrame) -> np.ndarray:
     return bits.ravel()
 
 
-def frequent_suffixes(docs: DataFrame, bits: np.ndarray) -> DataFrame:
-    """``(lang, suffix, n)``: up to ``LONGEST`` words from each position on, cut where a pair isn't in the filter."""
-    shared = docs.sparkSession.sparkContext.broadcast(bits)
+def long_starts(counts: DataFrame, most: int) -> tuple[dict[str, pa.Array], np.ndarray]:
+    """Words, by language, and keys of pairs that start more than ``most`` suffixes, which bounds how many there are."""
+    words, many = {}, counts.where(F.col("n") > most)
+    for lang, word in many.where("word is not null").select("lang", "word").collect():
+        words.setdefault(lang, []).append(word)
+    pairs = [row[0] for row in many.where("pair is not null").select("pair").collect()]
+    return ({lang: pa.array(found, pa.large_string()) for lang, found in words.items()},
+            np.sort(np.array(pairs, np.int64).view(np.uint64)))
+
+
+def frequent_suffixes(docs: DataFrame, counts: DataFrame, budget: int) -> DataFrame:
+    """``(lang, suffix, place, depth, n)``: up to ``LONGEST`` words from each position on, cut where a rare pair begins.
+
+    ``place`` is the group whose task builds the suffix's branch of the tree. It
+    follows from the suffix's first word alone, from two words if that one starts
+    more than an eighth of ``budget`` suffixes, and from three if these two do as
+    well; ``depth`` says how many. Three words start at most one suffix for each
+    word that follows them.
+    """
+    pairs = counts.where("pair is not null")
+    groups = 1 + 2 * (pairs.agg(F.sum("n")).first()[0] or 0) // budget
+    shared = docs.sparkSession.sparkContext.broadcast((pair_filter(pairs), *long_starts(counts, budget // 8)))
 
     def suffixes(lang, codes, follows, words):
-        keys = pair_keys(lang, codes, follows, words) & np.uint64((1 << FILTER_BITS) - 1)
-        goes_on = np.zeros(len(codes) + LONGEST, bool)
-        goes_on[np.flatnonzero(follows)] = shared.value[keys >> np.uint64(3)] >> (keys & np.uint64(7)).astype(np.uint8) & 1
-        at = np.flatnonzero(goes_on)
+        bits, long_words, long_pairs = shared.value
+        hashes = np.concatenate([word_hashes(lang, words)[codes], np.zeros(LONGEST, np.uint64)])
+        keys = pair_keys(hashes, follows)
+        place = keys & np.uint64((1 << FILTER_BITS) - 1)
+        frequent = bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 == 1
+        at, keys = np.flatnonzero(follows)[frequent], keys[frequent]
+        goes_on = np.zeros(len(hashes), bool)
+        goes_on[at] = True
+
         codes, reach = np.concatenate([codes, np.zeros(LONGEST, codes.dtype)]), np.ones(len(at), bool)
         known, columns = np.zeros(len(at), np.int64), []
         for k in range(LONGEST):
@@ -115,15 +142,21 @@ def frequent_suffixes(docs: DataFrame, bits: np.ndarray) -> DataFrame:
             known = np.unique(known * (len(words) + 1) + columns[-1] + 1, return_inverse=True)[1]
             reach = reach & goes_on[at + k]
         _, first, n = np.unique(known, return_index=True, return_counts=True)
-        texts = [words.take(pa.array(c[first], mask=c[first] < 0)) for c in columns]
+        columns, at, keys = [c[first] for c in columns], at[first], keys[first]
+
+        is_long = np.zeros(len(words), bool)
+        if lang in long_words:
+            is_long = pc.is_in(words, long_words[lang]).to_numpy(zero_copy_only=False)
+        depth = 1 + is_long[columns[0]] + (is_long[columns[0]] & np.isin(keys, long_pairs))
+        third = np.where(columns[2] >= 0, hashes[at + 2], np.uint64(0))
+        start = np.where(depth == 1, hashes[at], np.where(depth == 2, keys, mix(keys, 1) + third))
+        texts = [words.take(pa.array(c, mask=c < 0)) for c in columns]
         joined = pc.binary_join_element_wise(*texts, pa.scalar(" ", pa.large_string()), null_handling="skip")
-        yield {"suffix": joined.cast(pa.string()), "n": n}
-
-    return each_block(docs, suffixes, "suffix string, n long").groupBy("lang", "suffix").agg(F.sum("n").alias("n"))
-
+        yield {"suffix": joined.cast(pa.string()), "place": (mix(start, 2) % np.uint64(groups)).astype(np.int64),
+               "depth": depth, "n": n}
 
-def start_of(phrase: str, words: Column) -> Column:
-    return F.call_function("substring_index", F.col(phrase), F.lit(" "), words)
+    return each_block(docs, suffixes, "suffix string, place long, depth long, n long").groupBy(
+        "lang", "suffix", "place", "depth").agg(F.sum("n").alias("n"))
 
 
 def subtree(group: pa.Table, least: int) -> pa.Table:
@@ -131,8 +164,8 @@ def subtree(group: pa.Table, least: int) -> pa.Table:
 
     Sorted by their words, the suffixes are the leaves from left to right, and
     the node of a phrase covers the run of leaves that start with it. Phrases
-    shorter than the ``depth`` that their group was dealt by have leaves in
-    other groups as well and are left out.
+    shorter than the ``depth`` that their suffixes were dealt by have leaves in
+    other groups as well; what this group adds to them comes back however small.
     """
     words = pc.split_pattern(group["suffix"].combine_chunks(), " ")
     coded = words.flatten().dictionary_encode().indices.to_numpy()
@@ -151,7 +184,7 @@ def subtree(group: pa.Table, least: int) -> pa.Table:
         if k > 1:
             first = np.flatnonzero(new)
             total = np.add.reduceat(n, first)
-            kept = (total >= least) & (column[first] >= 0) & (depth[first] <= k)
+            kept = ((total >= least) | (depth[first] > k)) & (column[first] >= 0)
             place = pa.array(order[first[kept]])
             phrase = pc.binary_join(pc.list_slice(words.take(place), 0, k), " ")
             found.append(pa.table({"lang": group["lang"].take(place), "phrase": phrase, "words": pa.repeat(k, len(place)),
@@ -159,33 +192,11 @@ def subtree(group: pa.Table, least: int) -> pa.Table:
     return pa.concat_tables(found)
 
 
-def count_phrases(suffixes: DataFrame, least: int, budget: int) -> DataFrame:
-    """``(lang, phrase, words, n)`` of all phrases of two words or more that start a suffix, ``least`` times or more.
-
-    The suffixes are dealt to groups by their first word, or by as many words as
-    it takes for a start to have at most an eighth of ``budget`` suffixes. The
-    starts that were extended are counted here, as their leaves lie in many
-    groups; there are at most eight for every ``budget`` suffixes.
-    """
-    rows, above = suffixes.count(), []
-    dealt = suffixes.withColumn("depth", F.lit(1))
-    for words in range(1, LONGEST):
-        dealt = dealt.withColumn("start", F.when(F.col("depth") == words, start_of("suffix", F.lit(words))))
-        extended = materialise(dealt.groupBy("lang", "start").agg(F.count("*").alias("size"), F.sum("n").alias("n")).where(
-            F.col("size") > budget // 8), "phrase-starts").where("start is not null")
-        if extended.isEmpty():
-            break
-        above.append(extended.select("lang", F.col("start").alias("phrase"), F.lit(words).cast("long").alias("words"), "n"))
-        longer = extended.select("lang", "start", F.lit(1).alias("longer"))
-        dealt = dealt.join(F.broadcast(longer), ["lang", "start"], "left").select(
-            "lang", "suffix", "n", (F.col("depth") + F.coalesce("longer", F.lit(0))).alias("depth"))
-    dealt = dealt.select("lang", "suffix", "n", "depth", F.pmod(F.xxhash64("lang", start_of("suffix", F.col("depth"))), F.lit(
-        2 * rows // budget + 1)).alias("place"))
-    found = dealt.groupBy("place").applyInArrow(lambda group: subtree(group.drop("place"), least),
-                                                "lang string, phrase string, words long, n long")
-    for extended in above[1:]:
-        found = found.union(extended.where(F.col("n") >= least))
-    return found
+def count_phrases(suffixes: DataFrame, least: int) -> DataFrame:
+    """``(lang, phrase, words, n)`` of all phrases of two words or more that occur ``least`` times or more."""
+    found = suffixes.groupBy("place").applyInArrow(lambda group: subtree(group, least),
+                                                   "lang string, phrase string, words long, n long")
+    return found.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
 def collocations(docs: DataFrame, least: int = 30, contained: int = 80, most: int = 2000, budget: int = 200_000) -> DataFrame:
@@ -199,12 +210,13 @@ def collocations(docs: DataFrame, least: int = 30, contained: int = 80, most: in
     percent of its occurrences. Equal scores are ranked by ``a``, then by the
     phrase's bytes. ``n`` is the number of words in the language. A null
     language is ``und``, a null text has no words, and an empty table has no
-    phrases. ``budget`` is the number of distinct suffixes one task may hold.
+    phrases. ``budget`` is about the number of suffixes one task may hold; raise it for
+    large corpora, as the starts that take more are broadcast.
     """
     counts = materialise(count_words(docs, least), "word-counts")
-    suffixes = materialise(frequent_suffixes(docs, pair_filter(counts.where("pair is not null"))), "suffixes")
+    suffixes = materialise(frequent_suffixes(docs, counts, budget), "suffixes")
     single = counts.where("word is not null").select("lang", F.col("word").alias("phrase"), F.lit(1).cast("long").alias("words"), "n")
-    phrases = materialise(single.union(count_phrases(suffixes, least, budget)), "phrases")
+    phrases = materialise(single.union(count_phrases(suffixes, least)), "phrases")
 
     longer = phrases.where("words > 1")
     right = F.expr("substring(phrase, length(left) + 2)")
