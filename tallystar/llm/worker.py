@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Hashable
 from typing import Any
 
+import pyarrow as pa
+
 _kept: dict[Hashable, Any] = {}
 
 
@@ -16,5 +18,6 @@ def keep(key: Hashable, make: Callable[[], Any]) -> Any:
     """
     if key not in _kept:
         _kept.clear()
+        pa.default_memory_pool().release_unused()
         _kept[key] = make()
     return _kept[key]
