@@ -10,6 +10,7 @@ whole.
 from __future__ import annotations
 
 import json
+import os
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,9 @@ from tallystar.llm.worker import keep
 
 CUT = "\x01"
 SPACE_RUN = r"[\s\p{Z}\x{85}\x{1c}-\x{1f}\x{0b}]{2}|\x01"
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 JOINED_WORDS = 512
+ENCODED_WORDS = 64 * JOINED_WORDS
 WORD_OVERHEAD = 200
 
 
@@ -56,19 +58,22 @@ class TextEncoder:
 
         Words are joined by a mark that is always one id of its own, which costs
         far less than a call for each word. A part in which a word holds the mark
-        itself has too many of them and is encoded word by word.
+        itself has too many of them and is encoded word by word. The tokenizer's
+        own results take some hundred bytes an id, so it gets ``ENCODED_WORDS`` at a time.
         """
         ids, lengths = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
-        parts = [words[i:i + JOINED_WORDS] for i in range(0, len(words), JOINED_WORDS)]
-        for part, found in zip(parts, self._encode([self.mark.join([*part, ""]) for part in parts])):
-            ends = np.flatnonzero(found == self.mark_id)
-            if len(ends) == len(part) and ends[-1] == len(found) - 1:
-                ids.append(np.delete(found, ends))
-                lengths.append(np.diff(ends, prepend=-1) - 1)
-            else:
-                single = self._encode(part)
-                ids.extend(single)
-                lengths.append(np.fromiter(map(len, single), np.int64, len(single)))
+        for first in range(0, len(words), ENCODED_WORDS):
+            some = words[first:first + ENCODED_WORDS]
+            parts = [some[i:i + JOINED_WORDS] for i in range(0, len(some), JOINED_WORDS)]
+            for part, found in zip(parts, self._encode([self.mark.join([*part, ""]) for part in parts])):
+                ends = np.flatnonzero(found == self.mark_id)
+                if len(ends) == len(part) and ends[-1] == len(found) - 1:
+                    ids.append(np.delete(found, ends))
+                    lengths.append(np.diff(ends, prepend=-1) - 1)
+                else:
+                    single = self._encode(part)
+                    ids.extend(single)
+                    lengths.append(np.fromiter(map(len, single), np.int64, len(single)))
         return np.concatenate(ids), np.concatenate(lengths)
 
     def _learn(self, words: list[str]) -> np.ndarray:
@@ -122,7 +127,11 @@ class TextEncoder:
 
 
 def encoder(tokenizer_path: str, end_id: int) -> TextEncoder:
-    """The encoder of this process, so that later tasks find the words that earlier ones have learnt."""
+    """The encoder of this process, so that later tasks find the words that earlier ones have learnt.
+
+    A task has one core, so the tokenizer starts no threads of its own: each would hold memory too.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return keep(("encoder", tokenizer_path, end_id), lambda: TextEncoder(tokenizer_path, end_id))
 
 
