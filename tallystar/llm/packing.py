@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallystar.llm.tokens import encoder, small_batches
 
 GROUP_WINDOWS = 256
+TEXT_BYTES = 1 << 20
 
 
 def differencing(sizes: list[int], windows: int) -> list[list[int]]:
@@ -97,7 +98,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 4096
             return rows(pieces)
 
         for whole in batches:
-            for batch in small_batches(whole, "text"):
+            for batch in small_batches(whole, "text", TEXT_BYTES):
                 full = []
                 for doc, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
                     ids = ids.astype("<u4", copy=False)
