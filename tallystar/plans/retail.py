@@ -206,8 +206,8 @@ def territory_quota_attainment(r: Retail, per_line_amount: bool = False) -> Data
     by the single line amount and compares with the employee's quotas of every
     year.
     """
-    territory = F.broadcast(r.dim_sales_territory.select(
-        "sales_territory_key", "sales_territory_country", "sales_territory_region"))
+    territory = r.dim_sales_territory.select(
+        "sales_territory_key", "sales_territory_country", "sales_territory_region")
     staff = r.dim_employee.select("employee_key", "first_name", "last_name", "sales_territory_key")
     quota = r.fact_sales_quota.select("employee_key", "calendar_year", "sales_amount_quota")
     lines = r.fact_internet_sales.withColumn("sales_order_year", F.year("order_date"))

@@ -23,7 +23,7 @@ def alert_time_entries(t: Tickets, after: str, team_id: int) -> DataFrame:
     One row per (alert, time entry) pair, with the alert category and the customer code.
     """
     alerts = (t.fact_alert.filter(F.col("ticket_date") > F.lit(after).cast("timestamp_ntz"))
-              .join(F.broadcast(t.dim_date.select("date_id")), "date_id", "left_semi")
+              .join(t.dim_date.select("date_id"), "date_id", "left_semi")
               .join(t.dim_alert_type, "alert_type_id")
               .join(t.dim_customer, "customer_id"))
     entries = t.fact_time_entry.filter((F.col("team_id") == team_id) & F.col("ticket_number").isNotNull())
