@@ -7,13 +7,14 @@ declared column types; the load and refresh jobs in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.columns import cents, exact_ratio, from_cents, full_name, is_promoted, round_half_away
 from tallystar.functions.dates import (
     date_key, day_name, month_name, month_start_key, semester, semester_name, week_of_year_sunday, year_start)
-from tallystar.plans.finance_inputs import markets, stored_cost_by_product
+from tallystar.operators.spread import join_lookup, task_count
+from tallystar.plans.finance_inputs import cost_by_product, markets
 from tallystar.sources.finance import Finance, load_finance
 
 # --------------------------------------------------------------------------- calendar
@@ -183,55 +184,57 @@ def sale_order(fin: Finance) -> DataFrame:
 
     Totals pair each line with every cost row of its product (all countries)
     and treat ``sale_price`` as a unit price, as the warehouse defines. A line
-    survives only when its order's rep is also its sales region's rep.
+    survives only when its order's rep is also its sales region's rep. Lines
+    take their product's costs first; then one shuffle brings all lines of an
+    order together, where they are summed and equal ones dropped.
     """
+    tasks = task_count(fin.sales_order_line)
     orders = (fin.sales_order.select("sales_order_id", date_key("sales_order_date").alias("date_key"),
                                      "sales_person_id", "sales_region_id")
               .join(fin.sales_region.select("sales_region_id", "region_id",
                                             F.col("sales_person_id").alias("region_person_id")),
-                    "sales_region_id"))
-    lines = fin.sales_order_line.select("sales_order_id", "product_id", "units_sold", "sale_price", "promotion_id")
-    sales = lines.join(orders, "sales_order_id")
+                    "sales_region_id")
+              .where("date_key IS NOT NULL").drop("sales_region_id"))
+    lines = fin.sales_order_line.select("sales_order_id", "product_id", "units_sold", "sale_price",
+                                        is_promoted("promotion_id").alias("promoted"))
+    costed = join_lookup(lines, cost_by_product(fin), "product_id", "sales_order_id", tasks)
+    sales = costed.repartition(tasks, "sales_order_id").join(orders.repartition(tasks, "sales_order_id"), "sales_order_id")
     sale, units = cents("sale_price"), F.col("units_sold").cast("bigint")
     both = F.col("sale_price").isNotNull() & F.col("units_sold").isNotNull()
-    group = ["date_key", "region_id", "region_person_id", "product_id", "sales_order_id"]
-    per_product = sales.groupBy(*group).agg(
-        F.sum(sale * units).alias("sale_units"),
-        F.sum(sale).alias("sale"),
-        F.sum(units).alias("units"),
-        F.sum(F.when(both, sale)).alias("both_sale"),
-        F.sum(F.when(both, units)).alias("both_units"),
-        F.sum(F.when(both, sale * units)).alias("both_sale_units"),
-        F.count(F.when(both, 1)).alias("both_n"),
-        F.count(F.when(is_promoted("promotion_id"), 1)).alias("promoted"),
-        F.count(F.lit(1)).alias("lines"))
-    c = stored_cost_by_product(fin)
-    totals = per_product.join(c, "product_id")
+    equal_first = Window.partitionBy("sales_order_id", "product_id", "date_key", "region_id", "region_person_id").orderBy(
+        "sales_person_id", "units_sold", "sale_price")
+    group = equal_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = sales.withColumns({
+        "sale_units": F.sum(sale * units).over(group),
+        "sale": F.sum(sale).over(group),
+        "units": F.sum(units).over(group),
+        "both_sale": F.sum(F.when(both, sale)).over(group),
+        "both_units": F.sum(F.when(both, units)).over(group),
+        "both_sale_units": F.sum(F.when(both, sale * units)).over(group),
+        "both_n": F.count(F.when(both, 1)).over(group),
+        "promoted_lines": F.count(F.when(F.col("promoted"), 1)).over(group),
+        "lines": F.count(F.lit(1)).over(group),
+        "repeated": F.row_number().over(equal_first) != F.rank().over(equal_first),  # equal lines share a rank
+    }).where(~F.col("repeated") & (F.col("sales_person_id") == F.col("region_person_id")))
     n, mp_n, mp, rrp_n, rrp = (F.col(x) for x in ("cost_rows", "mp_rows", "mp_cents", "rrp_rows", "rrp_cents"))
     sales_pairs = F.col("sale") * n
     margin_num = F.when(F.col("both_n") * mp_n > 0, F.col("both_sale") * mp_n - F.col("both_units") * mp)
     rrp_units = F.when(rrp_n > 0, F.col("units") * rrp)
     discount_num = F.when(F.col("both_n") * rrp_n > 0, F.col("both_units") * rrp - F.col("both_sale") * rrp_n)
-    measures = totals.select(
-        *group,
+    return totals.select(
+        *ORDER_FACT_KEYS,
         from_cents(F.col("sale_units") * n).alias("total_sales_price"),
         from_cents(F.when(mp_n > 0, F.col("units") * mp)).alias("total_cost"),
         from_cents(F.when(F.col("both_n") * mp_n > 0,
                           F.col("both_sale_units") * mp_n - F.col("both_units") * mp)).alias("gross_profit"),
         from_cents(rrp_units).alias("total_rrp"),
         (F.col("units") * n).cast("bigint").alias("total_items"),
-        (F.col("promoted") / F.col("lines")).alias("promotion_rate"),
+        (F.col("promoted_lines") / F.col("lines")).alias("promotion_rate"),
         F.when(sales_pairs == 0, F.lit(0.0))
          .otherwise(round_half_away(exact_ratio(margin_num, sales_pairs), 2)).alias("margin"),
         F.when(rrp_units == 0, F.lit(None).cast("double"))
          .otherwise(round_half_away(exact_ratio(discount_num, rrp_units), 2)).alias("percentage_discount"),
     )
-    distinct_lines = sales.select("date_key", "region_id", "sales_person_id", "product_id", "sales_order_id",
-                                  "units_sold", "sale_price").distinct()
-    fact = distinct_lines.join(
-        measures.withColumnRenamed("region_person_id", "sales_person_id"),
-        ["date_key", "region_id", "sales_person_id", "product_id", "sales_order_id"])
-    return fact.select(*ORDER_FACT_KEYS, *ORDER_MEASURES)
 
 
 def fact_sale_performance(spark: SparkSession, source_dir: str) -> DataFrame:
