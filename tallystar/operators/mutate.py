@@ -36,12 +36,18 @@ class UpsertResult:
 
 
 def check_unique_source(source: DataFrame, keys: list[str]) -> None:
-    """Raise :class:`AmbiguousSourceError` if a non-NULL key has two different rows."""
-    distinct = source.distinct()
+    """Raise :class:`AmbiguousSourceError` if a non-NULL key has two different rows.
+
+    Only hashes of the keys are shuffled; whole rows are compared where a hash occurs more than once.
+    """
     complete = F.lit(True)
     for k in keys:
         complete = complete & F.col(k).isNotNull()
-    clashes = distinct.filter(complete).groupBy(*keys).count().filter(F.col("count") > 1)
+    rows = source.filter(complete).withColumn("_hash", F.xxhash64(*keys))
+    repeated = rows.groupBy("_hash").count().filter(F.col("count") > 1).select("_hash")
+    if repeated.isEmpty():
+        return
+    clashes = rows.join(repeated, "_hash", "left_semi").distinct().groupBy(*keys).count().filter(F.col("count") > 1)
     found = clashes.limit(1).collect()
     if found:
         raise AmbiguousSourceError(f"two source rows for key {found[0].asDict()}")

@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallystar.operators.mutate import STATUS_COL, UpsertResult, update_where, upsert
+from tallystar.operators.mutate import STATUS_COL, UpsertResult, check_unique_source, update_where, upsert
+from tallystar.operators.spread import partitioned_joins, task_count
 from tallystar.plans import warehouse as wh
 from tallystar.session import run_dir
 from tallystar.sources.finance import FINANCE_TABLES, Finance, load_finance, read_table
-from tallystar.sources.tables import VersionedTable, range_partition, replicate, write_bucketed, write_clustered, \
-    write_projection
+from tallystar.sources.tables import CODEC, VersionedTable, range_partition, replicate, write_bucketed, \
+    write_clustered, write_projection
 
 FACT_BOUNDS = [20000101, 20050101, 20100101, 20150101]
 PARTITION_COL = "date_partition"
@@ -166,23 +167,32 @@ def merge_source(fin: Finance, name: str) -> DataFrame:
 
 
 def merge_table(target: DataFrame, source: DataFrame, name: str) -> UpsertResult:
+    """Merge without a look at the source's keys, which :func:`merge_into` checks in the result."""
     keys, updates, null_safe = MERGES[name]
-    return upsert(target, source, keys, updates, null_safe_keys=null_safe)
+    return upsert(target, source, keys, updates, check_unique=False, null_safe_keys=null_safe)
 
 
 def merge_into(w: Warehouse, fin: Finance, name: str) -> DataFrame:
     """Upsert ``name`` from the source and publish a new version; returns its counts.
 
-    The merge reads the current version and writes the next, checkpointed
-    first so the write never reads files it replaces. A fact rewrites only the
-    date partitions that hold an inserted or updated row. A table whose key is
-    every column (the product dimension) keeps one row per distinct value.
+    The merged rows are stored with their status first, so the source is
+    computed once. As all columns are keys or updated, two different source rows
+    for one key show there as well, before anything is published. A fact
+    rewrites only the date partitions that hold an inserted or updated row. A
+    table whose key is every column (the product dimension) keeps one row per
+    distinct value. The order fact is built with all rows of an order in one
+    task, so only the target is shuffled to meet it.
     """
-    target = w.read(name)
+    target, source = w.read(name), merge_source(fin, name)
     if not MERGES[name][1]:
         target = target.distinct()
-    source = merge_source(fin, name).checkpoint(eager=True)  # read by the key check and by the join
-    checked = merge_table(target, source, name).flagged.checkpoint(eager=True)
+    if name == "fact_sale_order":
+        target = target.repartition(task_count(fin.sales_order_line), "sales_order_id")
+    merged = f"{run_dir(w.spark, 'merged')}/{name}"
+    with partitioned_joins(w.spark):
+        merge_table(target, source, name).flagged.write.option("compression", CODEC).parquet(merged)
+    checked = w.spark.read.parquet(merged)
+    check_unique_source(checked.filter(F.col(STATUS_COL) != "kept").drop(STATUS_COL), MERGES[name][0])
     table = w.table(name)
     if name in FACTS:
         flagged = with_partition(checked)
