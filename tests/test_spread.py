@@ -2,11 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from tallystar.operators.mutate import check_unique_source
 from tallystar.operators.spread import join_lookup
+from tallystar.plans import finance, sales_analysis
+from tallystar.plans.finance_inputs import cost_by_product
 from tallystar.plans.warehouse import fact_sale_order
+from tallystar.sources.finance import load_finance
+from tallystar.sources.tables import replicate
+from tallystar.streaming.order_margin import added_by_lines
+
+
+def shuffles_by_count(df) -> int:
+    """Shuffles whose number of tasks the job sets, since it follows the number of rows."""
+    return df._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM")
 
 
 def test_frequent_key_is_dealt_to_several_tasks(spark):
@@ -25,3 +37,9 @@ def test_order_fact_reads_the_lines_once(spark, data_root):
 
 def test_equal_source_rows_are_not_ambiguous(spark):
     check_unique_source(spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "k int, v string"), ["k"])
+
+
+def test_copies_of_one_partition_are_made_in_many_tasks(spark):
+    copies = replicate(spark.range(1000).coalesce(1), 3)
+    assert copies.count() == 3000
+    assert copies.select(F.spark_partition_id()).distinct().count() == 8
