@@ -6,15 +6,17 @@ its copies are told by the line id. Amounts are summed in integer cents.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.columns import cents, exact_ratio, from_cents, ratio
 from tallystar.operators.numbering import with_running_total
 from tallystar.operators.relational import top_n
+from tallystar.operators.spread import join_lookup, task_count, tasks_for
 from tallystar.plans import warehouse
-from tallystar.session import shared_dir
+from tallystar.session import run_dir, shared_dir
 from tallystar.sources.finance import Finance, load_finance
+from tallystar.sources.tables import CODEC
 
 BLOCK_PRODUCTS = 512
 
@@ -34,34 +36,53 @@ def unpromoted() -> Column:
     return F.col("promotion_id").isNull() | (F.col("promotion_id") == 0)
 
 
+def stored_baskets(lines: DataFrame) -> DataFrame:
+    """``(sales_order_id, product_id, products)``: each product of an order once, with the order's number of products.
+
+    They are stored, since pairs need them several times.
+    """
+    path = f"{run_dir(lines.sparkSession, 'baskets')}/held"
+    held = lines.select("sales_order_id", "product_id").repartition(task_count(lines), "sales_order_id").distinct()
+    (held.withColumn("products", F.count("*").over(Window.partitionBy("sales_order_id")))
+     .write.option("compression", CODEC).parquet(path))
+    return lines.sparkSession.read.parquet(path)
+
+
 def product_pairs(lines: DataFrame) -> DataFrame:
-    """``(product_id, companion_id, shared_orders)`` for both directions of every pair that some order holds.
+    """``(product_id, companion_id, shared_orders)`` for both directions of every pair that some order holds."""
+    return basket_pairs(stored_baskets(lines))
+
+
+def basket_pairs(baskets: DataFrame) -> DataFrame:
+    """The pairs of :func:`product_pairs`, with all pairs of a product in one task.
 
     The products of a large order are dealt to blocks, and each pair of blocks is
     joined on its own, so an order with very many products is spread over tasks.
-    Pairs are counted before they are shuffled.
+    The number of tasks follows the number of pairs.
     """
-    held = lines.select("sales_order_id", "product_id").distinct()
-    sizes = held.groupBy("sales_order_id").agg(F.count("*").alias("products")).where("products > 1")
+    several = baskets.where("sales_order_id IS NOT NULL AND products > 1")
+    found = several.agg(F.sum(F.col("products") - 1)).first()[0] or 0  # each pair twice
+    tasks = tasks_for(baskets.sparkSession, found // 2)
     blocks = F.ceil(F.col("products") / BLOCK_PRODUCTS).cast("int")
-    dealt = held.join(sizes, "sales_order_id").select(
+    dealt = several.select(
         "sales_order_id", "product_id", F.pmod(F.xxhash64("product_id"), blocks).cast("int").alias("own"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
     one = dealt.select("sales_order_id", F.col("own").alias("i"), F.col("other").alias("j"), F.col("product_id").alias("a"))
     two = dealt.select("sales_order_id", F.col("other").alias("i"), F.col("own").alias("j"), F.col("product_id").alias("b"))
-    counted = one.join(two, ["sales_order_id", "i", "j"]).where("a < b").groupBy("a", "b").agg(
-        F.count("*").alias("shared_orders"))
+    cell = ["sales_order_id", "i", "j"]
+    pairs = one.repartition(tasks, *cell).join(two.repartition(tasks, *cell), cell).where("a < b").select("a", "b")
+    counted = pairs.repartition(tasks, "a", "b").groupBy("a", "b").agg(F.count("*").alias("shared_orders"))
     both = F.explode(F.array(F.struct(F.col("a").alias("product_id"), F.col("b").alias("companion_id")),
                              F.struct(F.col("b").alias("product_id"), F.col("a").alias("companion_id"))))
-    return counted.select(both.alias("pair"), "shared_orders").select("pair.*", "shared_orders")
+    return counted.select(both.alias("pair"), "shared_orders").select("pair.*", "shared_orders").repartition(tasks, "product_id")
 
 
 def companion_products(spark: SparkSession, source_dir: str, n: int = 3) -> DataFrame:
     """For each product the ``n`` products most often sold in the same order, smaller ids first among equals."""
-    lines = load_finance(spark, source_dir).sales_order_line
-    best = top_n(product_pairs(lines), [F.desc("shared_orders"), F.asc("companion_id")], n, ["product_id"],
+    baskets = stored_baskets(load_finance(spark, source_dir).sales_order_line)
+    best = top_n(basket_pairs(baskets), [F.desc("shared_orders"), F.asc("companion_id")], n, ["product_id"],
                  rank_col="companion_rank")
-    orders = lines.select("sales_order_id", "product_id").distinct().groupBy("product_id").agg(F.count("*").alias("orders"))
+    orders = baskets.groupBy("product_id").agg(F.count("*").alias("orders"))
     return best.join(orders, "product_id").select(
         "product_id", "companion_rank", "companion_id", "shared_orders",
         (F.col("shared_orders") / F.col("orders")).alias("order_share"))

@@ -43,3 +43,14 @@ def test_copies_of_one_partition_are_made_in_many_tasks(spark):
     copies = replicate(spark.range(1000).coalesce(1), 3)
     assert copies.count() == 3000
     assert copies.select(F.spark_partition_id()).distinct().count() == 8
+
+
+def test_left_join_keeps_rows_of_a_frequent_key_without_a_match(spark):
+    rows = spark.range(1000).select(F.col("id").alias("order"), (F.col("id") % 2).alias("product"))
+    lookup = spark.createDataFrame([(1, 5)], "product long, cost long")
+    joined = join_lookup(rows, lookup, "product", "order", 8, rows_per_task=100, how="left", counted=rows)
+    assert {(r[0], r[1]): r[2] for r in joined.groupBy("product", "cost").count().collect()} == {(0, None): 500, (1, 5): 500}
+
+
+def test_tasks_of_companions_follow_the_pairs(spark, data_root):
+    assert shuffles_by_count(sales_analysis.companion_products(spark, os.path.join(data_root, "sf0.001"))) >= 4
