@@ -54,3 +54,7 @@ def test_left_join_keeps_rows_of_a_frequent_key_without_a_match(spark):
 
 def test_tasks_of_companions_follow_the_pairs(spark, data_root):
     assert shuffles_by_count(sales_analysis.companion_products(spark, os.path.join(data_root, "sf0.001"))) >= 4
+
+
+def test_tasks_of_promotion_counts_follow_the_lines(spark, data_root):
+    assert shuffles_by_count(finance.product_promotion_counts(spark, os.path.join(data_root, "sf0.001"))) >= 4
