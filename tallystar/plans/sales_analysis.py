@@ -161,15 +161,20 @@ def unpromoted_discounts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_outcomes(fin: Finance) -> DataFrame:
-    """``(sales_year, outcome, line_count, sales)``: what becomes of every delivered order line in the order fact."""
+    """``(sales_year, outcome, line_count, sales)``: what becomes of every delivered order line in the order fact.
+
+    Lines are dealt to tasks whose number follows theirs, a frequent product to several.
+    """
+    tasks = task_count(fin.sales_order_line)
     regions = fin.sales_region.select("sales_region_id", F.col("sales_person_id").alias("region_rep"), F.lit(True).alias("listed"))
     orders = fin.sales_order.join(regions, "sales_region_id", "left").select(
         "sales_order_id", F.lit(True).alias("known"), "sales_order_date", "listed", "sales_person_id", "region_rep")
     costed = fin.product_cost.select("product_id", F.lit(True).alias("costed")).distinct()
     keys = ["sales_order_id", "product_id", "units_sold", "sale_price"]
-    # equal lines share their outcome, so they are counted before they are looked up
-    lines = fin.sales_order_line.groupBy(*keys).agg(F.count("*").alias("n")).join(orders, "sales_order_id", "left").join(
-        costed, "product_id", "left")
+    # equal lines share their outcome, so they are counted before they meet their order
+    lines = (join_lookup(fin.sales_order_line.select(*keys), costed, "product_id", "sales_order_id", tasks, how="left")
+             .repartition(tasks, "sales_order_id").groupBy(*keys, "costed").agg(F.count("*").alias("n"))
+             .join(orders.repartition(tasks, "sales_order_id"), "sales_order_id", "left"))
     lost = (F.when(F.col("known").isNull(), "no order").when(F.col("sales_order_date").isNull(), "no date")
             .when(F.col("listed").isNull(), "no sales region").when(F.col("sales_person_id").isNull(), "no rep")
             .when(~F.col("sales_person_id").eqNullSafe(F.col("region_rep")), "other rep").when(F.col("costed").isNull(), "no cost"))

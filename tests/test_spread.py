@@ -58,3 +58,7 @@ def test_tasks_of_companions_follow_the_pairs(spark, data_root):
 
 def test_tasks_of_promotion_counts_follow_the_lines(spark, data_root):
     assert shuffles_by_count(finance.product_promotion_counts(spark, os.path.join(data_root, "sf0.001"))) >= 4
+
+
+def test_tasks_of_the_reconciliation_follow_the_lines(spark, data_root):
+    assert shuffles_by_count(sales_analysis.fact_outcomes(load_finance(spark, os.path.join(data_root, "sf0.001")))) >= 4
