@@ -62,3 +62,8 @@ def test_tasks_of_promotion_counts_follow_the_lines(spark, data_root):
 
 def test_tasks_of_the_reconciliation_follow_the_lines(spark, data_root):
     assert shuffles_by_count(sales_analysis.fact_outcomes(load_finance(spark, os.path.join(data_root, "sf0.001")))) >= 4
+
+
+def test_tasks_of_the_margin_stream_follow_the_lines(spark, data_root):
+    fin = load_finance(spark, os.path.join(data_root, "sf0.001"))
+    assert shuffles_by_count(added_by_lines(fin.sales_order_line, fin.sales_order, cost_by_product(fin))) >= 4
