@@ -35,16 +35,17 @@ class UpsertResult:
                                   for s in ("inserted", "updated", "unchanged", "kept")])
 
 
-def check_unique_source(source: DataFrame, keys: list[str]) -> None:
+def check_unique_source(source: DataFrame, keys: list[str], tasks: int | None = None) -> None:
     """Raise :class:`AmbiguousSourceError` if a non-NULL key has two different rows.
 
-    Only hashes of the keys are shuffled; whole rows are compared where a hash occurs more than once.
+    Only hashes of the keys are shuffled, to as many ``tasks`` as given; whole rows are compared where a hash occurs more than once.
     """
     complete = F.lit(True)
     for k in keys:
         complete = complete & F.col(k).isNotNull()
     rows = source.filter(complete).withColumn("_hash", F.xxhash64(*keys))
-    repeated = rows.groupBy("_hash").count().filter(F.col("count") > 1).select("_hash")
+    hashes = rows.select("_hash").repartition(tasks, "_hash") if tasks else rows
+    repeated = hashes.groupBy("_hash").count().filter(F.col("count") > 1).select("_hash")
     if repeated.isEmpty():
         return
     clashes = rows.join(repeated, "_hash", "left_semi").distinct().groupBy(*keys).count().filter(F.col("count") > 1)

@@ -20,7 +20,7 @@ from tallystar.operators.spread import partitioned_joins, task_count
 from tallystar.plans import warehouse as wh
 from tallystar.session import run_dir
 from tallystar.sources.finance import FINANCE_TABLES, Finance, load_finance, read_table
-from tallystar.sources.tables import CODEC, VersionedTable, range_partition, replicate, write_bucketed, \
+from tallystar.sources.tables import VersionedTable, range_partition, replicate, write_bucketed, \
     write_clustered, write_projection
 
 FACT_BOUNDS = [20000101, 20050101, 20100101, 20150101]
@@ -175,35 +175,32 @@ def merge_table(target: DataFrame, source: DataFrame, name: str) -> UpsertResult
 def merge_into(w: Warehouse, fin: Finance, name: str) -> DataFrame:
     """Upsert ``name`` from the source and publish a new version; returns its counts.
 
-    The merged rows are stored with their status first, so the source is
-    computed once. As all columns are keys or updated, two different source rows
-    for one key show there as well, before anything is published. A fact
-    rewrites only the date partitions that hold an inserted or updated row. A
+    The merged rows are written once, with their status, as a version that is
+    not yet published. As all columns are keys or updated, two different source
+    rows for one key show there as well. Of a fact, only the date partitions
+    that hold an inserted or updated row get the new version. A
     table whose key is every column (the product dimension) keeps one row per
     distinct value. The order fact is built with all rows of an order in one
     task, so only the target is shuffled to meet it.
     """
-    target, source = w.read(name), merge_source(fin, name)
+    target, source, table = w.read(name), merge_source(fin, name), w.table(name)
     if not MERGES[name][1]:
         target = target.distinct()
     if name == "fact_sale_order":
         target = target.repartition(task_count(fin.sales_order_line), "sales_order_id")
-    merged = f"{run_dir(w.spark, 'merged')}/{name}"
     with partitioned_joins(w.spark):
-        merge_table(target, source, name).flagged.write.option("compression", CODEC).parquet(merged)
-    checked = w.spark.read.parquet(merged)
-    check_unique_source(checked.filter(F.col(STATUS_COL) != "kept").drop(STATUS_COL), MERGES[name][0])
-    table = w.table(name)
+        flagged = merge_table(target, source, name).flagged
+        version = table.stage(with_partition(flagged) if name in FACTS else flagged)
+    merged = table.read_staged(version)
+    check_unique_source(merged.filter(F.col(STATUS_COL) != "kept").select(source.columns), MERGES[name][0], task_count(merged))
     if name in FACTS:
-        flagged = with_partition(checked)
-        touched = (flagged.filter(F.col(STATUS_COL).isin("inserted", "updated"))
-                   .select(PARTITION_COL).distinct())
-        if touched.limit(1).count():
-            table.replace_partitions(
-                flagged.join(F.broadcast(touched), PARTITION_COL, "left_semi").drop(STATUS_COL))
+        changed = F.col(STATUS_COL).isin("inserted", "updated")
+        touched = dict(merged.groupBy(PARTITION_COL).agg(F.max(changed)).collect())
+        if any(touched.values()):
+            table.publish(version, "part", without=[part for part, is_touched in touched.items() if not is_touched])
     else:
-        table.overwrite(checked.drop(STATUS_COL))
-    return UpsertResult(checked).counts.select(
+        table.publish(version)
+    return UpsertResult(merged).counts.select(
         F.lit(name).alias("table_name"), "inserted", "updated", "unchanged", "kept")
 
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tallystar.operators.mutate import check_unique_source
 from tallystar.operators.spread import join_lookup
-from tallystar.plans import finance, sales_analysis
+from tallystar.plans import finance, loading, sales_analysis
 from tallystar.plans.finance_inputs import cost_by_product
-from tallystar.plans.warehouse import fact_sale_order
+from tallystar.plans.warehouse import fact_sale_order, sale_performance
+from tallystar.session import shared_dir
 from tallystar.sources.finance import load_finance
 from tallystar.sources.tables import replicate
 from tallystar.streaming.order_margin import added_by_lines
@@ -67,3 +68,17 @@ def test_tasks_of_the_reconciliation_follow_the_lines(spark, data_root):
 def test_tasks_of_the_margin_stream_follow_the_lines(spark, data_root):
     fin = load_finance(spark, os.path.join(data_root, "sf0.001"))
     assert shuffles_by_count(added_by_lines(fin.sales_order_line, fin.sales_order, cost_by_product(fin))) >= 4
+
+
+def test_merge_writes_its_rows_once_and_replaces_only_changed_date_ranges(spark, data_root, tmp_path):
+    fin, w, name = load_finance(spark, os.path.join(data_root, "sf0.001")), loading.Warehouse(spark, str(tmp_path)), "fact_sale_performance"
+    built = sale_performance(fin)
+    w.table(name).overwrite(loading.with_partition(built.where("date_key < 20150101 or region_id % 2 = 0")))
+    folders = os.listdir(shared_dir(spark))
+    counts = loading.merge_into(w, fin, name).first()
+    assert os.listdir(shared_dir(spark)) == folders
+    assert counts["inserted"] > 0 and counts["unchanged"] > 0 and counts["updated"] == counts["kept"] == 0
+    merged = w.table(name).read()
+    assert {tuple(f.split("/")[-3:-1]) for f in merged.inputFiles()} == {("date_partition=4", "version=1"), ("date_partition=5", "version=2")}
+    assert w.read(name).columns == built.columns
+    assert w.read(name).exceptAll(built).isEmpty() and built.exceptAll(w.read(name)).isEmpty()
