@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallystar.functions.columns import cents, exact_ratio, from_cents, full_name, is_promoted, round_half_away
 from tallystar.functions.dates import (
     date_key, day_name, month_name, month_start_key, semester, semester_name, week_of_year_sunday, year_start)
-from tallystar.operators.spread import join_lookup, task_count
+from tallystar.operators.spread import ROWS_PER_TASK, filled_tasks, join_lookup, task_count
 from tallystar.plans.finance_inputs import cost_by_product, markets
 from tallystar.sources.finance import Finance, load_finance
 
@@ -139,25 +139,28 @@ def sale_performance(fin: Finance) -> DataFrame:
 
     The market side sums all reps' sales of the market; the KPI side repeats a
     rep's whole yearly KPI in every market they cover, as the warehouse defines.
+    Each of these rows comes once a month, so they are dealt to tasks by that
+    number; the sales of the few markets per month are broadcast.
     """
     regions = fin.sales_region.select("sales_person_id", "region_id").join(markets(fin), "region_id")
-    kpi = (fin.sales_person.select("sales_person_id")
-           .join(fin.sales_kpi, "sales_person_id")
-           .join(regions, "sales_person_id")
+    targets = (fin.sales_person.select("sales_person_id")
+               .join(fin.sales_kpi, "sales_person_id")
+               .join(regions, "sales_person_id"))
+    kpi = (targets.repartition(filled_tasks(targets, ROWS_PER_TASK // 12), "sales_year", "sales_person_id", "region_id")
            .groupBy("sales_year", "sales_person_id", "region_id", "country_name", "segment_name")
            .agg(F.sum(cents("kpi")).alias("kpi_cents")))
-    orders = fin.sales_order.select("sales_order_id", "sales_order_date", "sales_region_id")
-    lines = (fin.sales_order_line.select("sales_order_id", "sale_price")
-             .join(orders, "sales_order_id")
-             .join(fin.sales_region.select("sales_region_id", "region_id"), "sales_region_id")
+    tasks = task_count(fin.sales_order_line)
+    orders = (fin.sales_order.select("sales_order_id", "sales_order_date", "sales_region_id")
+              .join(fin.sales_region.select("sales_region_id", "region_id"), "sales_region_id"))
+    lines = (fin.sales_order_line.select("sales_order_id", "sale_price").repartition(tasks, "sales_order_id")
+             .join(orders.repartition(tasks, "sales_order_id"), "sales_order_id")
              .join(markets(fin), "region_id"))
     monthly = (lines.groupBy(F.year("sales_order_date").alias("sales_year"),
                              F.month("sales_order_date").alias("sales_month"), "country_name", "segment_name")
                .agg(F.sum(cents("sale_price")).alias("month_cents")))
-    annual = (monthly.groupBy("sales_year", "country_name", "segment_name")
-              .agg(F.sum("month_cents").alias("year_cents")))
     market_keys = ["sales_year", "country_name", "segment_name"]
-    joined = kpi.join(annual, market_keys).join(monthly, market_keys)
+    sales = monthly.withColumn("year_cents", F.sum("month_cents").over(Window.partitionBy(*market_keys)))
+    joined = kpi.join(F.broadcast(sales), market_keys)
     k = F.col("kpi_cents")
     return joined.select(
         month_start_key(F.make_date("sales_year", "sales_month", F.lit(1))).alias("date_key"),

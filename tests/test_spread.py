@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallystar.operators.mutate import check_unique_source
 from tallystar.operators.spread import join_lookup
-from tallystar.plans import finance, loading, sales_analysis
+from tallystar.plans import finance, loading, sales_analysis, warehouse
 from tallystar.plans.finance_inputs import cost_by_product
 from tallystar.plans.warehouse import fact_sale_order, sale_performance
 from tallystar.session import shared_dir
@@ -82,3 +82,10 @@ def test_merge_writes_its_rows_once_and_replaces_only_changed_date_ranges(spark,
     assert {tuple(f.split("/")[-3:-1]) for f in merged.inputFiles()} == {("date_partition=4", "version=1"), ("date_partition=5", "version=2")}
     assert w.read(name).columns == built.columns
     assert w.read(name).exceptAll(built).isEmpty() and built.exceptAll(w.read(name)).isEmpty()
+
+
+def test_monthly_rows_of_the_performance_fact_are_dealt_to_many_tasks(spark, data_root, monkeypatch):
+    monkeypatch.setattr(warehouse, "ROWS_PER_TASK", 1200)
+    fact = sale_performance(load_finance(spark, os.path.join(data_root, "sf0.01")))
+    rows = [r["count"] for r in fact.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(rows) < sum(rows) / 2
